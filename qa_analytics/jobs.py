@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import checks, comments, estimates, joins, rankings, response, revisions
-from .operators import sessions, users, yearly
+from .operators import sessions, sites, storage, users, yearly
+from .plans import dump_etl, exports, upsert, warehouse
+from .session import fresh_dir
+from .sources import dump_xml
 from .sources.tables import DUMP_TABLES, load_table, load_tables
 
 
@@ -222,7 +225,91 @@ def sampled_comments_by_post_type(spark: SparkSession, base: str) -> DataFrame:
     return estimates.sampled_comments_by_post_type(*_t(spark, base, "comments", "posts"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "annotations", "DUMP_TABLES", "load_table", "load_tables",
-    "checks", "comments", "estimates", "joins", "rankings", "response", "revisions",
-    "sessions", "users", "yearly")]
+def _lines(spark: SparkSession, base: str) -> DataFrame:
+    return load_table(spark, base, "dump_lines").select("site", "file_name", "line_no", "line")
+
+
+def _etl_table(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """Load one dump file of every site, with exports and quarantine; return the stored table."""
+    out = fresh_dir(spark, f"etl-{table}")
+    dump_etl.load_sites(_lines(spark, base), out, tables=(table,))
+    return dump_etl.read_loaded(spark, out, table)
+
+
+def etl_posts(spark: SparkSession, base: str) -> DataFrame:
+    return _etl_table(spark, base, "posts")
+
+
+def etl_post_history(spark: SparkSession, base: str) -> DataFrame:
+    return _etl_table(spark, base, "post_history")
+
+
+def etl_users(spark: SparkSession, base: str) -> DataFrame:
+    return _etl_table(spark, base, "users")
+
+
+def etl_votes(spark: SparkSession, base: str) -> DataFrame:
+    return _etl_table(spark, base, "votes")
+
+
+def etl_tags(spark: SparkSession, base: str) -> DataFrame:
+    return _etl_table(spark, base, "tags")
+
+
+def etl_post_links(spark: SparkSession, base: str) -> DataFrame:
+    return _etl_table(spark, base, "post_links")
+
+
+def etl_badges(spark: SparkSession, base: str) -> DataFrame:
+    return _etl_table(spark, base, "badges")
+
+
+def etl_comments(spark: SparkSession, base: str) -> DataFrame:
+    return _etl_table(spark, base, "comments")
+
+
+def xml_bad_lines(spark: SparkSession, base: str) -> DataFrame:
+    out = fresh_dir(spark, "quarantine")
+    dump_etl.write_quarantine(dump_xml.parse_lines(_lines(spark, base)), out)
+    return dump_etl.read_quarantine(spark, out)
+
+
+def etl_dump(spark: SparkSession, base: str) -> DataFrame:
+    return dump_etl.dump_etl(spark, _lines(spark, base), fresh_dir(spark, "etl-dump"))
+
+
+def multi_site_load(spark: SparkSession, base: str) -> DataFrame:
+    return dump_etl.multi_site_load(spark, _lines(spark, base), fresh_dir(spark, "sites"))
+
+
+def site_engagement_summary(spark: SparkSession, base: str) -> DataFrame:
+    return sites.site_engagement_summary(_lines(spark, base))
+
+
+def manifest_sizes(spark: SparkSession, base: str) -> DataFrame:
+    return storage.manifest_sizes(load_table(spark, base, "archive_files"))
+
+
+def manifest_total_size(spark: SparkSession, base: str) -> DataFrame:
+    return storage.manifest_total_size(load_table(spark, base, "archive_files"))
+
+
+def export_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    return exports.round_trip(spark, load_table(spark, base, "comments"), fresh_dir(spark, "export"))
+
+
+WAREHOUSE_DATABASE = "qa_dump"
+
+
+def warehouse_load(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.warehouse_load(spark, load_tables(spark, base), WAREHOUSE_DATABASE,
+                                    location=fresh_dir(spark, "warehouse"))
+
+
+def posts_current_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Merge all post snapshots into a keyed table, then replay the same merge."""
+    posts = load_table(spark, base, "posts")
+    target = fresh_dir(spark, "posts-current") + "/posts"
+    upsert.merge_posts(spark, posts, target)
+    upsert.merge_posts(spark, posts, target)
+    return upsert.read_posts(spark, target, posts.columns)
