@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import checks, comments, estimates, joins, rankings, response, revisions
+from .operators import checks, comments, estimates, graphs, joins, rankings, response, revisions
 from .operators import sessions, sites, storage, users, yearly
 from .plans import dump_etl, exports, upsert, warehouse
 from .session import fresh_dir
@@ -137,6 +137,14 @@ def tag_usage_per_year(spark: SparkSession, base: str) -> DataFrame:
     return rankings.tag_usage_per_year(*_t(spark, base, "posts"))
 
 
+def duplicate_question_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return graphs.duplicate_question_clusters(*_t(spark, base, "post_links"))
+
+
+def user_interaction_rank(spark: SparkSession, base: str) -> DataFrame:
+    return graphs.user_interaction_rank(*_t(spark, base, "posts"))
+
+
 def relationship_check(spark: SparkSession, base: str) -> DataFrame:
     return checks.relationship_check(load_tables(spark, base))
 
