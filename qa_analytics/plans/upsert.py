@@ -39,7 +39,7 @@ def _newest(rows: DataFrame, columns: list[str]) -> DataFrame:
             .where(F.col("_rank") == 1).drop("_rank"))
 
 
-def _target_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jvm_path)
@@ -50,7 +50,7 @@ def merge_posts(spark: SparkSession, batch: DataFrame, target_path: str, buckets
     ensure_checkpoint_dir(spark)
     columns = batch.columns
     incoming = batch.where(F.col("Id").isNotNull()).withColumn(BUCKET, _bucket(buckets))
-    if _target_exists(spark, target_path):
+    if path_exists(spark, target_path):
         touched = incoming.select(BUCKET).distinct()
         current = (spark.read.parquet(target_path)
                    .join(touched, BUCKET, "left_semi")
