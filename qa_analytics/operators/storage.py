@@ -35,10 +35,15 @@ def directory_sizes(spark: SparkSession, root: str) -> DataFrame:
     ``length`` selected, so file contents are never read; the listing itself
     is spread over tasks for large folder trees.
     """
+    root = root.rstrip("/")
+    parts = F.split(F.col("path"), "/")
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "false")
-             .load(f"{root.rstrip('/')}/*/*")
-             .select("path", "length"))
-    site = F.element_at(F.split(F.col("path"), "/"), -2)
+             .load(f"{root}/*/*")
+             .select("path", "length")
+             # A glob match that is itself a folder is listed recursively; keep
+             # only files whose grandparent is the root folder.
+             .where(F.element_at(parts, -3) == F.lit(root.split("/")[-1])))
+    site = F.element_at(parts, -2)
     return (files.groupBy(site.alias("site"))
             .agg(F.count(F.lit(1)).alias("files"), F.sum("length").cast("bigint").alias("bytes"))
             .withColumn("size_gb", F.col("bytes") / F.lit(float(GB))))
