@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import checks, comments, estimates, graphs, joins, rankings, response, revisions
+from .operators import checks, comments, estimates, graphs, joins, models, rankings, response, revisions
 from .operators import sessions, sites, storage, users, yearly
 from .plans import dump_etl, exports, upsert, warehouse
 from .session import fresh_dir
@@ -145,6 +145,14 @@ def user_interaction_rank(spark: SparkSession, base: str) -> DataFrame:
     return graphs.user_interaction_rank(*_t(spark, base, "posts"))
 
 
+def accepted_answer_model(spark: SparkSession, base: str) -> DataFrame:
+    return models.accepted_answer_model(*_t(spark, base, "posts", "users", "comments"))
+
+
+def engagement_factor_model(spark: SparkSession, base: str) -> DataFrame:
+    return models.engagement_factor_model(*_t(spark, base, "users", "posts", "comments", "votes", "badges"))
+
+
 def relationship_check(spark: SparkSession, base: str) -> DataFrame:
     return checks.relationship_check(load_tables(spark, base))
 
