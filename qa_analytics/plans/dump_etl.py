@@ -80,18 +80,29 @@ def read_jsonl(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def export_table(rows: DataFrame, out_dir: str, table: str,
-                 formats: Iterable[str] = FORMATS) -> None:
-    """Write one typed table (with a ``site`` column) in the chosen formats."""
+                 formats: Iterable[str] = FORMATS, sites: list[str] | None = None) -> None:
+    """Write one typed table (with a ``site`` column) in the chosen formats.
+
+    When Parquet is among the formats and the loaded ``sites`` are known,
+    the rows are parsed once into Parquet and the text exports are written
+    from those stored partitions (read back with partition pruning), so the
+    raw lines are not parsed again for every format.
+    """
+    formats = tuple(formats)
     for fmt in formats:
-        path = table_dir(out_dir, fmt, table)
-        if fmt == "parquet":
-            _writer(rows).parquet(path)
-        elif fmt == "csv":
-            write_csv(rows, path)
-        elif fmt == "jsonl":
-            write_jsonl(rows, path)
-        else:
+        if fmt not in FORMATS:
             raise ValueError(f"unknown export format {fmt!r}")
+    source = rows
+    if "parquet" in formats:
+        path = table_dir(out_dir, "parquet", table)
+        _writer(rows).parquet(path)
+        if sites is not None:
+            source = (rows.sparkSession.read.schema(rows.schema).parquet(path)
+                      .where(F.col("site").isin(sites)).select(*rows.columns))
+    if "csv" in formats:
+        write_csv(source, table_dir(out_dir, "csv", table))
+    if "jsonl" in formats:
+        write_jsonl(source, table_dir(out_dir, "jsonl", table))
 
 
 def load_sites(lines: DataFrame, out_dir: str, tables: Iterable[str] = DUMP_TABLES,
@@ -99,13 +110,16 @@ def load_sites(lines: DataFrame, out_dir: str, tables: Iterable[str] = DUMP_TABL
     """Parse the given dump lines and (re)write the sites they contain.
 
     ``lines`` is ``(site, file_name, line_no, line)``; filter it to the sites
-    to load.  Bad lines of the loaded files go to the quarantine.
+    to load.  Bad lines of the loaded files go to the quarantine.  The site
+    names (one per dump archive, so a short list) are read first so that
+    later reads of the stored tables touch only those sites' partitions.
     """
+    sites = sorted(r.site for r in lines.select("site").distinct().collect())
     parsed = dump_xml.parse_lines(lines)
     formats = tuple(formats)
     tables = tuple(tables)
     for table in tables:
-        export_table(dump_xml.typed_rows(parsed, table), out_dir, table, formats)
+        export_table(dump_xml.typed_rows(parsed, table), out_dir, table, formats, sites)
     write_quarantine(parsed, out_dir, tables)
 
 
