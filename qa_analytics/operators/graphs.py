@@ -46,14 +46,29 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .where(F.col("a") != F.col("b")).distinct())
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge ``(a, b)`` links a leaf ``a`` to its only centre ``b``
+    and no centre is itself a leaf.
+
+    Small-star output links each node to the smallest id around it, so a
+    star forest means every component is one star around its minimum: the
+    loop is done.  One aggregation by node decides it.
+    """
+    roles = (edges.select(F.col("a").alias("node"), F.lit(1).alias("leaf"), F.lit(0).alias("centre"))
+             .unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("leaf"),
+                                       F.lit(1).alias("centre"))))
+    per_node = roles.groupBy("node").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
+    return per_node.where((F.col("leaf") > 1) | ((F.col("leaf") == 1) & (F.col("centre") == 1))).isEmpty()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node id of
     the node's connected component.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
     shrink every component to a star around its smallest id in
-    O(log^2 n) rounds, whatever the diameter; a round whose edge set equals
-    the previous one ends the loop.  Nodes of very high degree only appear
+    O(log^2 n) rounds, whatever the diameter; the loop ends once the edges
+    form a star forest.  Nodes of very high degree only appear
     as grouping keys of ``min`` (partially aggregated before the shuffle)
     and as the key of an equi-join that AQE's skew handling splits.
     """
@@ -63,11 +78,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
              .unionByName(edges.select(F.col("b").alias("node"))).distinct())
     current = edges.where(F.col("a") != F.col("b")).select("a", "b").checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = (nxt.exceptAll(current).limit(1).count()
-                   + current.exceptAll(nxt).limit(1).count())
-        current = nxt
-        if changed == 0:
+        current = _small_star(_large_star(current)).checkpoint()
+        if _is_star_forest(current):
             break
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
@@ -118,8 +130,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
 
     Per step: one join of the (node-partitioned) edge shares with the
     current ranks, one partial-then-final sum by destination, one join back
-    onto all nodes.  Two scalars (the dangling mass and the change) are
-    the only values that reach the driver.
+    onto all nodes, then one aggregate that yields the two scalars reaching
+    the driver (the change and the next step's dangling mass).
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -136,8 +148,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
+    dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
-        dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
         inflow = (shares.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("_in")))
         base = (1.0 - damping) / n + damping * dangling_mass / n
@@ -146,7 +158,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                        (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"),
                        F.col("rank").alias("_old"))
                .checkpoint())
-        change = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        change, dangling_mass = nxt.agg(
+            F.sum(F.abs(F.col("rank") - F.col("_old"))),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()
         ranks = nxt.drop("_old")
         if change < tol:
             break
