@@ -23,3 +23,9 @@ def test_report_matches_sql(spark, sf_mid, name):
 def test_report_matches_sql_on_small(spark, sf_small, name):
     con = duck(sf_small)
     assert_same(getattr(jobs, name)(spark, sf_small), con, SQL[name])
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_report_matches_sql_on_odd_rows(spark, data_root, name):
+    odd = f"{data_root}/odd"
+    assert_same(getattr(jobs, name)(spark, odd), duck(odd), SQL[name])
