@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import checks, comments, estimates, graphs, joins, models, rankings, response, revisions
-from .operators import sessions, sites, storage, users, yearly
+from .operators import catalog, checks, closes, comments, estimates, graphs, joins, models, rankings
+from .operators import response, revisions, sessions, sites, storage, users, yearly
 from .plans import dump_etl, exports, upsert, warehouse
 from .session import fresh_dir
 from .sources import dump_xml
@@ -329,3 +329,15 @@ def posts_current_upsert(spark: SparkSession, base: str) -> DataFrame:
     upsert.merge_posts(spark, posts, target)
     upsert.merge_posts(spark, posts, target)
     return upsert.read_posts(spark, target, posts.columns)
+
+
+def badge_name_counts(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.badge_name_counts(*_t(spark, base, "badges"))
+
+
+def tag_wiki_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.tag_wiki_coverage(*_t(spark, base, "tags", "posts"))
+
+
+def question_closes_per_year(spark: SparkSession, base: str) -> DataFrame:
+    return closes.question_closes_per_year(*_t(spark, base, "post_history"))
