@@ -341,3 +341,7 @@ def tag_wiki_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def question_closes_per_year(spark: SparkSession, base: str) -> DataFrame:
     return closes.question_closes_per_year(*_t(spark, base, "post_history"))
+
+
+def user_reputation_from_votes(spark: SparkSession, base: str) -> DataFrame:
+    return users.reputation_from_votes(*_t(spark, base, "users", "posts", "votes"))
