@@ -10,32 +10,51 @@ from ..functions.snapshots import latest_posts
 from .quantiles import exact_median
 
 
+def _per_question(latest: DataFrame) -> DataFrame:
+    """Per question Id: asked_at, AcceptedAnswerId and first_answer_at.
+
+    One grouped pass: a question keys its own row by Id and an answer keys
+    its row by ParentId, so asking and answering times meet in one
+    aggregation instead of a self-join.  ``min`` and ``max`` are partially
+    aggregated, so a question with very many answers is no hotter than
+    others.  Groups without a question row (answers to a post that is not a
+    stored question) are dropped.
+    """
+    is_q, is_a = F.col("PostTypeId") == 1, F.col("PostTypeId") == 2
+    key = F.when(is_q, F.col("Id")).when(is_a, F.col("ParentId"))
+    return (latest.select(key.alias("_qid"), "PostTypeId", "CreationDate", "AcceptedAnswerId")
+            .where(F.col("_qid").isNotNull())
+            .groupBy("_qid")
+            .agg(F.max(F.when(is_q, F.lit(True))).alias("_is_q"),
+                 F.max(F.when(is_q, F.col("CreationDate"))).alias("asked_at"),
+                 F.max(F.when(is_q, F.col("AcceptedAnswerId"))).alias("AcceptedAnswerId"),
+                 F.min(F.when(is_a, F.col("CreationDate"))).alias("first_answer_at"))
+            .where(F.col("_is_q")))
+
+
 def question_response_times(posts: DataFrame) -> DataFrame:
     """Per question: first answer time, hours to it, and hours to the accepted answer.
 
-    The first answer is a grouped ``min`` (partially aggregated, so a
-    question with very many answers is no hotter than others); the accepted
-    answer is looked up among all stored posts.
+    The accepted answer is looked up among all stored posts, since it need
+    not be one of the question's own answers.
     """
     latest = latest_posts(posts, ["Id", "PostTypeId", "ParentId", "CreationDate", "AcceptedAnswerId"])
-    q = latest.where(F.col("PostTypeId") == 1).select("Id", F.col("CreationDate").alias("asked_at"),
-                                                      "AcceptedAnswerId")
-    first = (latest.where((F.col("PostTypeId") == 2) & F.col("ParentId").isNotNull())
-             .groupBy(F.col("ParentId").alias("_qid"))
-             .agg(F.min("CreationDate").alias("first_answer_at")))
+    q = _per_question(latest)
     acc = latest.select(F.col("Id").alias("_aid"), F.col("CreationDate").alias("_accepted_at"))
-    j = (q.join(first, q["Id"] == first["_qid"], "left")
-         .join(acc, F.col("AcceptedAnswerId") == acc["_aid"], "left"))
-    return j.select("Id", "asked_at", "first_answer_at",
+    j = q.join(acc, F.col("AcceptedAnswerId") == acc["_aid"], "left")
+    return j.select(F.col("_qid").alias("Id"), "asked_at", "first_answer_at",
                     hours_between("asked_at", "first_answer_at").alias("hours_to_first"),
                     "AcceptedAnswerId",
                     hours_between("asked_at", "_accepted_at").alias("hours_to_accepted"))
 
 
 def _answered(posts: DataFrame) -> DataFrame:
-    return (question_response_times(posts)
-            .where(F.col("first_answer_at").isNotNull() & F.col("asked_at").isNotNull())
-            .select(year("asked_at").alias("year"), "hours_to_first"))
+    """(question year, hours to first answer) for answered questions; the
+    accepted-answer lookup is not needed here, so it is not planned."""
+    q = _per_question(latest_posts(posts, ["Id", "PostTypeId", "ParentId", "CreationDate", "AcceptedAnswerId"]))
+    return (q.where(F.col("first_answer_at").isNotNull() & F.col("asked_at").isNotNull())
+            .select(year("asked_at").alias("year"),
+                    hours_between("asked_at", "first_answer_at").alias("hours_to_first")))
 
 
 def response_time_by_year(posts: DataFrame) -> DataFrame:
