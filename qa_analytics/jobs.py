@@ -345,3 +345,7 @@ def question_closes_per_year(spark: SparkSession, base: str) -> DataFrame:
 
 def user_reputation_from_votes(spark: SparkSession, base: str) -> DataFrame:
     return users.reputation_from_votes(*_t(spark, base, "users", "posts", "votes"))
+
+
+def close_voters(spark: SparkSession, base: str) -> DataFrame:
+    return closes.close_voters(*_t(spark, base, "post_history"))
