@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,6 +162,43 @@ def deduplicated(docs: DataFrame) -> DataFrame:
     return kept.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
 
 
+def without_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` with the repeated passages cut from ``text``, and ``n_chars`` brought up to date if there.
+
+    What is kept keeps its blanks and line breaks.  A document whose words all go is
+    left out; one that had none stays.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            data, offsets = text_bytes(batch.column("text"))
+            words = find_words(data, offsets)
+            gone = covered(batch.column("_starts"), batch.column("_ends"), words.first)
+            # A removed word takes the blanks behind it along.
+            end = np.append(words.start[1:], len(data))[:len(words.start)]
+            end = np.minimum(end, offsets[words.doc + 1])
+            keep = np.ones(len(data), bool)
+            keep[ragged(words.start[gone], (end - words.start)[gone])] = False
+            total = np.concatenate([[0], np.cumsum(keep)])
+            left = total[offsets[1:]] - total[offsets[:-1]]
+            texts = pa.Array.from_buffers(pa.large_string(), len(left), [
+                None, pa.py_buffer(np.concatenate([[0], np.cumsum(left)])), pa.py_buffer(data[keep])]).cast(pa.string())
+            texts = pc.if_else(pc.is_null(batch.column("text")), pa.scalar(None, pa.string()), texts)
+            removed = np.bincount(words.doc[gone], minlength=len(left))
+            batch = batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+            batch = batch.drop_columns(["_starts", "_ends"])
+            yield batch.filter(pa.array((removed < np.diff(words.first)) | (removed == 0)))
+
+    listed = (repeated_passages(docs.select("doc_id", "text")).groupBy(F.col("doc_id").alias("_id"))
+              .agg(F.collect_list(F.struct("start", "end")).alias("_ranges")))
+    known = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)) == F.col("_id")
+    given = docs.withColumn("text", F.col("text").cast("string"))
+    cleaned = (given.join(listed, known, "left")
+               .select(*docs.columns, F.col("_ranges.start").alias("_starts"), F.col("_ranges.end").alias("_ends"))
+               .mapInArrow(cut, given.schema))
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
+        if "n_chars" in docs.columns else cleaned
+
+
 def deduplicated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every stored document, as a count and a checksum of its kept words."""
     return deduplicated(load_table(spark, base_dir, "documents")).select(

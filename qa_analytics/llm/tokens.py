@@ -37,22 +37,48 @@ class PieceEncoder:
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._most_cached = most_cached
-        self._cache: dict[str, bytes] = {}
+        #: Ids of pieces after a space, and of pieces after none.
+        self._spaced: dict[str, bytes] = {}
+        self._bare: dict[str, bytes] = {}
+        self._alone = dict(zip(",.\n", self._ids([",", ".", "\n"])))
 
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _parts(self, piece: str, spaced: bool) -> list[tuple[str, bool | None]]:
+        """What a piece consists of; a line break, comma or full stop (None) is a token of its own.
+
+        That holds for a break between two solid characters and for a mark after a letter.
+        """
+        before, line, after = piece.partition("\n")
+        if line and before and after and not before[-1].isspace() and not after[0].isspace():
+            return [*self._parts(before, spaced), (line, None), *self._parts(after, False)]
+        if piece[-1:] in (",", ".") and piece[-2:-1].isalpha():
+            return [(piece[:-1], spaced), (piece[-1], None)]
+        return [(piece, spaced)]
+
+    def _learn(self, pieces: set[str], spaced: bool) -> None:
+        """Add pieces to their table, encoding only parts that are new."""
+        parts = {p: self._parts(p, spaced) for p in pieces}
+        for table, lead, kind in ((self._spaced, " ", True), (self._bare, "", False)):
+            new = list({text for own in parts.values() for text, k in own if k is kind and text not in table})
+            table.update(zip(new, self._ids([lead + t for t in new])))
+        tables = {True: self._spaced, False: self._bare, None: self._alone}
+        tables[spaced].update({p: b"".join(tables[k][t] for t, k in own) for p, own in parts.items() if len(own) > 1})
+
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text (null: none)."""
-        split = [(_LONE_SPACE.split(t) if _BLANK_RUN.search(t) else t.split(" ")) if t else [] for t in texts]
-        heads = self._ids([s[0] if s else "" for s in split])
-        cache = self._cache
-        if len(cache) > self._most_cached:
-            cache.clear()
-        new = list({p for s in split for p in s[1:] if p not in cache})
-        cache.update(zip(new, self._ids([" " + p for p in new])))
-        return [head + b"".join(map(cache.__getitem__, s[1:])) for head, s in zip(heads, split)]
+        for table in (self._spaced, self._bare):
+            if len(table) > self._most_cached:
+                table.clear()
+        split = [(_LONE_SPACE.split(t) if _BLANK_RUN.search(t) else t.split(" ")) if t else [""] for t in texts]
+        self._learn({s[0] for s in split} - self._bare.keys(), False)
+        known = [list(map(self._spaced.get, s[1:])) for s in split]
+        gaps = [None in k for k in known]
+        self._learn({p for s, k, gap in zip(split, known, gaps) if gap for p, ids in zip(s[1:], k) if ids is None}, True)
+        return [self._bare[s[0]] + b"".join(map(self._spaced.__getitem__, s[1:]) if gap else k)
+                for s, k, gap in zip(split, known, gaps)]
 
 
 @functools.lru_cache(maxsize=2)
