@@ -160,44 +160,53 @@ class InvertedIndex:
         self.docs, self.begin = doc[order], np.append(begin, len(order))
         self.postings = np.repeat(np.arange(len(self.shingles)), np.diff(self.begin)) * len(sets) + self.docs
 
-    def search(self, wanted: np.ndarray, skip: np.ndarray) -> np.ndarray:
-        """Documents similar to the set ``wanted``, apart from those that ``skip`` marks."""
+    def search(self, wanted: np.ndarray, group: np.ndarray, own: int = -1) -> np.ndarray:
+        """Documents similar to the set ``wanted``: at least one of every group that has any.
+
+        ``group`` numbers the documents' groups; the group ``own`` is left out.
+        """
         need = (len(wanted) * PERCENT + 99) // 100
         at = np.searchsorted(self.shingles, wanted)
         at = at[self.shingles[np.minimum(at, len(self.shingles) - 1)] == wanted]
         if len(at) < need:
             return at[:0]
-        length = self.begin[at + 1] - self.begin[at]
-        at = at[np.argsort(length, kind="stable")]
-        # DivideSkip: as long lists are rarely worth reading, all but the fewest possible are only probed.
-        long = need - 1
-        short = at[:len(at) - long]
+        at = at[np.argsort(self.begin[at + 1] - self.begin[at], kind="stable")]
+        # DivideSkip: whoever reaches the overlap is in one of the shortest lists; the others are only probed.
+        short, long = at[:len(at) - need + 1], at[len(at) - need + 1:]
         size = self.begin[short + 1] - self.begin[short]
         read = self.docs[np.arange(size.sum()) + np.repeat(self.begin[short] - (np.cumsum(size) - size), size)]
         count = np.bincount(read, minlength=len(self.sizes))
         fits = (100 * self.sizes >= PERCENT * len(wanted)) & (PERCENT * self.sizes <= 100 * len(wanted))
-        found = np.flatnonzero((count > 0) & fits & ~skip)
-        probe = at[len(at) - long:]
-        for some in np.array_split(found, max(1, len(found) * long // 1_000_000)):
-            key = probe[:, None] * len(self.sizes) + some
+        found = np.flatnonzero((count > 0) & fits & (group != own))
+        found = found[np.argsort(-count[found], kind="stable")]
+        # The most promising document of each group first: if it is similar, the others needn't be probed.
+        best = np.zeros(len(found), bool)
+        best[np.unique(group[found], return_index=True)[1]] = True
+        similar = self._reach(wanted, found[best], count, long)
+        rest = found[~best & ~np.isin(group[found], group[similar])]
+        return np.concatenate([similar, self._reach(wanted, rest, count, long)])
+
+    def _reach(self, wanted: np.ndarray, docs: np.ndarray, count: np.ndarray, long: np.ndarray) -> np.ndarray:
+        """Those of ``docs`` that are similar, after a binary search for each in the long lists."""
+        similar = []
+        for some in np.array_split(docs, max(1, len(docs) * len(long) // 1_000_000)):
+            key = long[:, None] * len(self.sizes) + some
             place = np.minimum(np.searchsorted(self.postings, key), len(self.postings) - 1)
-            count[some] += (self.postings[place] == key).sum(0)
-        common = count[found]
-        return found[100 * common >= PERCENT * (len(wanted) + self.sizes[found] - common)]
+            common = count[some] + (self.postings[place] == key).sum(0)
+            similar.append(some[100 * common >= PERCENT * (len(wanted) + self.sizes[some] - common)])
+        return np.concatenate(similar)
 
 
-def linked_groups(indexed: list[np.ndarray], queries: list[np.ndarray], same: bool) -> np.ndarray:
-    """Group numbers of the indexed sets, then of the queries (``same``: these are the indexed sets).
+def linked_groups(index: InvertedIndex, sets: list[np.ndarray]) -> np.ndarray:
+    """The smallest member of each indexed set's group.
 
     Documents already known to be connected are not compared again.
     """
-    index = InvertedIndex(indexed)
-    group = np.arange(len(indexed) + (0 if same else len(queries)))
-    for i, wanted in enumerate(queries):
-        own = i if same else len(indexed) + i
-        found = index.search(wanted, group[:len(indexed)] == group[own])
+    group = np.arange(len(sets))
+    for i, wanted in enumerate(sets):
+        found = index.search(wanted, group, group[i])
         if len(found):
-            joined = np.append(group[found], group[own])
+            joined = np.append(group[found], group[i])
             group[np.isin(group, joined)] = joined.min()
     return group
 
@@ -214,35 +223,43 @@ def _links(sets: DataFrame, groups: DataFrame) -> DataFrame:
              .repartition("component", "block").sortWithinPartitions("component", "block", F.desc("indexed"), "doc_id"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, key = [], None
-
-        def close() -> pa.RecordBatch:
-            index = [r for r in held if r[0]]
-            rest = [r for r in held if not r[0]]
-            sets = [[np.frombuffer(r[2], np.uint64) for r in side] for side in (index, rest)]
-            ids = np.array([r[1] for r in index + rest])
-            group = linked_groups(sets[0], sets[0], True) if index else np.zeros(0, np.int64)
-            if index and rest:
-                more = linked_groups(sets[0], sets[1], False)
-                return _edges(np.concatenate([ids[:len(index)], ids]), np.concatenate([ids[group], ids[more]]))
-            return _edges(ids[:len(index)], ids[group])
-
+        key, ids, sets, index, group = None, [], [], None, None
         for batch in slices(batches, "shingles"):
-            for component, block, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if (component, block) != key and held:
-                    yield close()
-                    held = []
-                key = (component, block)
-                held.append(row)
-        if held:
-            yield close()
+            heads, tails = [], []
+
+            def settle() -> None:
+                nonlocal index, group
+                if index is None and sets:
+                    index = InvertedIndex(sets)
+                    group = linked_groups(index, sets)
+                    heads.extend(ids[g] for g in group)
+                    tails.extend(ids)
+
+            for component, block, indexed, doc_id, shingles in zip(*(c.to_pylist() for c in batch.columns)):
+                if (component, block) != key:
+                    settle()
+                    key, ids, sets, index = (component, block), [], [], None
+                wanted = np.frombuffer(shingles, np.uint64)
+                if indexed:
+                    ids.append(doc_id)
+                    sets.append(wanted)
+                    continue
+                settle()
+                if index is not None:
+                    for other in index.search(wanted, group):
+                        heads.append(ids[group[other]])
+                        tails.append(doc_id)
+            yield _edges(heads, tails)
+        if index is None and sets:
+            group = linked_groups(InvertedIndex(sets), sets)
+            yield _edges([ids[g] for g in group], ids)
 
     return dealt.mapInArrow(search, "a long, b long").distinct()
 
 
-def _edges(ids: np.ndarray, heads: np.ndarray) -> pa.RecordBatch:
-    differ = ids != heads
-    return pa.RecordBatch.from_arrays([pa.array(heads[differ]), pa.array(ids[differ])], names=["a", "b"])
+def _edges(heads: list[int], tails: list[int]) -> pa.RecordBatch:
+    a, b = np.array(heads, np.int64), np.array(tails, np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -263,8 +280,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     leads = copies.where(F.col("doc_id") == F.col("lead")).select("doc_id")
     rows.where(F.col("shingles").isNotNull()).join(leads, "doc_id").dropDuplicates(["doc_id"]).write.parquet(f"{path}/open")
     sets = spark.read.parquet(f"{path}/open")
-    near = connected_components(_candidate_links(sets, _frequencies(sets)))
-    component = connected_components(_links(sets, near))
+    _candidate_links(sets, _frequencies(sets)).write.parquet(f"{path}/candidates")
+    near = connected_components(spark.read.parquet(f"{path}/candidates"))
+    _links(sets, near).write.parquet(f"{path}/links")
+    component = connected_components(spark.read.parquet(f"{path}/links"))
     found = (copies.join(component, F.col("lead") == F.col("node"), "left")
              .groupBy("doc_id").agg(F.min(F.coalesce("component", "lead")).alias("component_id")))
     named = lambda c: F.when(F.col(c) != NO_ID, F.col(c)).alias(c)
