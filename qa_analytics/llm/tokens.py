@@ -19,6 +19,8 @@ END_ID = 1
 #: Blanks that one token may span: such a text is cut only between two solid characters.
 _BLANK_RUN = re.compile(r" \s|\s $| $")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: One token of its own wherever blanks surround it.
+_MARK = "^"
 
 
 def tokenizer_path(name: str) -> str:
@@ -29,7 +31,7 @@ def tokenizer_path(name: str) -> str:
 class PieceEncoder:
     """Encodes texts as little-endian 32-bit ids, as the tokenizer itself would."""
 
-    def __init__(self, path: str, most_cached: int = 400_000):
+    def __init__(self, path: str, most_cached: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -37,48 +39,39 @@ class PieceEncoder:
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._most_cached = most_cached
-        #: Ids of pieces after a space, and of pieces after none.
-        self._spaced: dict[str, bytes] = {}
-        self._bare: dict[str, bytes] = {}
-        self._alone = dict(zip(",.\n", self._ids([",", ".", "\n"])))
+        #: Ids of pieces that follow a space.  A full table becomes the old one, from which what recurs moves on.
+        self._known: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}
+        self._mark = np.frombuffer(self._ids([f" {_MARK}"])[0], "<u4")[0]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _parts(self, piece: str, spaced: bool) -> list[tuple[str, bool | None]]:
-        """What a piece consists of; a line break, comma or full stop (None) is a token of its own.
-
-        That holds for a break between two solid characters and for a mark after a letter.
-        """
-        before, line, after = piece.partition("\n")
-        if line and before and after and not before[-1].isspace() and not after[0].isspace():
-            return [*self._parts(before, spaced), (line, None), *self._parts(after, False)]
-        if piece[-1:] in (",", ".") and piece[-2:-1].isalpha():
-            return [(piece[:-1], spaced), (piece[-1], None)]
-        return [(piece, spaced)]
-
-    def _learn(self, pieces: set[str], spaced: bool) -> None:
-        """Add pieces to their table, encoding only parts that are new."""
-        parts = {p: self._parts(p, spaced) for p in pieces}
-        for table, lead, kind in ((self._spaced, " ", True), (self._bare, "", False)):
-            new = list({text for own in parts.values() for text, k in own if k is kind and text not in table})
-            table.update(zip(new, self._ids([lead + t for t in new])))
-        tables = {True: self._spaced, False: self._bare, None: self._alone}
-        tables[spaced].update({p: b"".join(tables[k][t] for t, k in own) for p, own in parts.items() if len(own) > 1})
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode new pieces, thousands in one text: a mark after each shows where its ids end."""
+        alone = [p for p in pieces if _MARK in p]
+        self._known.update(zip(alone, self._ids([f" {p}" for p in alone])))
+        others = [p for p in pieces if _MARK not in p]
+        for at in range(0, len(others), 5000):
+            some = others[at:at + 5000]
+            text = " " + f" {_MARK} ".join(some) + f" {_MARK}"
+            ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            end = np.flatnonzero(ids == self._mark) * 4
+            data, start = ids.tobytes(), np.append(0, end[:-1] + 4)
+            self._known.update(zip(some, [data[a:b] for a, b in zip(start.tolist(), end.tolist())]))
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text (null: none)."""
-        for table in (self._spaced, self._bare):
-            if len(table) > self._most_cached:
-                table.clear()
+        if len(self._known) > self._most_cached:
+            self._known, self._old = {}, self._known
         split = [(_LONE_SPACE.split(t) if _BLANK_RUN.search(t) else t.split(" ")) if t else [""] for t in texts]
-        self._learn({s[0] for s in split} - self._bare.keys(), False)
-        known = [list(map(self._spaced.get, s[1:])) for s in split]
-        gaps = [None in k for k in known]
-        self._learn({p for s, k, gap in zip(split, known, gaps) if gap for p, ids in zip(s[1:], k) if ids is None}, True)
-        return [self._bare[s[0]] + b"".join(map(self._spaced.__getitem__, s[1:]) if gap else k)
-                for s, k, gap in zip(split, known, gaps)]
+        heads = self._ids([s[0] for s in split])
+        missing = set().union(*(s[1:] for s in split)) - self._known.keys()
+        again = missing & self._old.keys()
+        self._known.update(zip(again, map(self._old.__getitem__, again)))
+        self._learn(missing - again)
+        return [head + b"".join(map(self._known.__getitem__, s[1:])) for head, s in zip(heads, split)]
 
 
 @functools.lru_cache(maxsize=2)
