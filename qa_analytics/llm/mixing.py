@@ -81,7 +81,8 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, min_entropy:
     ``docs`` are replaced.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    docs = docs.drop("mix_epoch", "mix_order")
+    # The given columns travel in one struct, apart from the plan's, whose names they may share.
+    docs = docs.drop("mix_epoch", "mix_order").select(F.struct("*").alias("row"), "doc_id", "text", "source")
     name = F.coalesce(F.col("source").cast("string"), F.lit(""))
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 64 - _HASH_BITS)
     path = fresh_dir(spark, "mix")
@@ -107,13 +108,12 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, min_entropy:
            .groupBy("mix_source").agg(F.min(F.when(F.col("used") > F.col("budget"), F.col("place"))).alias("cut")))
     repeats.join(cut, "mix_source", "left").write.parquet(f"{path}/plan")
     plan = spark.read.parquet(f"{path}/plan")
-    taken = (F.col("epochs") + F.when(F.col("_place") < F.col("cut"), 1).otherwise(0)).cast("int")
-    mixed = (docs.withColumns({"_mix_source": name, "_place": place})
-             .join(plan, F.col("_mix_source") == F.col("mix_source"))
+    taken = (F.col("epochs") + F.when(F.col("place") < F.col("cut"), 1).otherwise(0)).cast("int")
+    mixed = (docs.select("row", "doc_id", name.alias("mix_source"), place.alias("place")).join(plan, "mix_source")
              .withColumn("mix_epoch", F.explode(F.sequence(F.lit(1), taken))))
     spread = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("mix_epoch")), 11) / float(1 << 53)
     return (mixed.withColumn("mix_order", (F.col("mix_epoch") - 1 + spread) / F.col("repeats"))
-            .select(*[docs[c] for c in docs.columns], "mix_epoch", "mix_order"))
+            .select("row.*", "mix_epoch", "mix_order"))
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -168,11 +168,13 @@ def without_passages(docs: DataFrame) -> DataFrame:
     What is kept keeps its blanks and line breaks.  A document whose words all go is
     left out; one that had none stays.
     """
+    at_text = docs.columns.index("text")
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
             words = find_words(data, offsets)
-            gone = covered(batch.column("_starts"), batch.column("_ends"), words.first)
+            gone = covered(batch.column("starts"), batch.column("ends"), words.first)
             # A removed word takes the blanks behind it along.
             end = np.append(words.start[1:], len(data))[:len(words.start)]
             end = np.minimum(end, offsets[words.doc + 1])
@@ -184,16 +186,20 @@ def without_passages(docs: DataFrame) -> DataFrame:
                 None, pa.py_buffer(np.concatenate([[0], np.cumsum(left)])), pa.py_buffer(data[keep])]).cast(pa.string())
             texts = pc.if_else(pc.is_null(batch.column("text")), pa.scalar(None, pa.string()), texts)
             removed = np.bincount(words.doc[gone], minlength=len(left))
-            batch = batch.set_column(batch.schema.get_field_index("text"), "text", texts)
-            batch = batch.drop_columns(["_starts", "_ends"])
-            yield batch.filter(pa.array((removed < np.diff(words.first)) | (removed == 0)))
-
-    listed = (repeated_passages(docs.select("doc_id", "text")).groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.collect_list(F.struct("start", "end")).alias("_ranges")))
-    known = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)) == F.col("_id")
+            columns = batch.column("row").flatten()
+            columns.insert(at_text, texts)
+            yield pa.RecordBatch.from_arrays(columns, names=names).filter(
+                pa.array((removed < np.diff(words.first)) | (removed == 0)))
+
+    names = docs.columns
+    listed = (repeated_passages(docs.select("doc_id", "text")).groupBy(F.col("doc_id").alias("id"))
+              .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
     given = docs.withColumn("text", F.col("text").cast("string"))
-    cleaned = (given.join(listed, known, "left")
-               .select(*docs.columns, F.col("_ranges.start").alias("_starts"), F.col("_ranges.end").alias("_ends"))
+    # The other columns travel in one struct, whatever their names.
+    rows = given.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text",
+                        F.struct(*[c for c in names if c != "text"]).alias("row"))
+    cleaned = (rows.join(listed, "id", "left")
+               .select("text", "row", F.col("ranges.start").alias("starts"), F.col("ranges.end").alias("ends"))
                .mapInArrow(cut, given.schema))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else cleaned

@@ -76,7 +76,7 @@ def test_best_fit_takes_the_tightest_sequence():
 def test_token_files_round_trip(spark, tmp_path):
     texts = {**with_repeats(3), **ODD}
     token_files.write_token_files(frame(spark, texts), str(tmp_path / "t"), tokenizer_path("word_bpe_49k.json"), 700)
-    assert spark.read.parquet(str(tmp_path / "t")).count() > 3
+    assert spark.read.parquet(str(tmp_path / "t")).agg({"n_tokens": "sum"}).first()[0] > 700
     rows = sorted(token_files.read_token_files(spark, str(tmp_path / "t")).collect())
     assert [r.doc_id for r in rows] == sorted(texts)
     at = 0
