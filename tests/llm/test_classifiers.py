@@ -63,9 +63,10 @@ def test_pairs_of_terms_count_more_than_each_alone(spark):
     assert right > 0.97
 
 
-def test_toxicity_of_held_out_documents(spark, sf_mid):
-    labels = {r.doc_id: r.toxic for r in load_table(spark, sf_mid, "labels").collect()}
-    rows = [r for r in document_toxicity(spark, sf_mid).collect() if r.held_out and labels.get(r.doc_id) is not None]
+def test_toxicity_of_held_out_documents(spark, data_root):
+    sf_large = f"{data_root}/sf0.1"  # the smaller tables hold out fewer than ten toxic documents
+    labels = {r.doc_id: r.toxic for r in load_table(spark, sf_large, "labels").collect()}
+    rows = [r for r in document_toxicity(spark, sf_large).collect() if r.held_out and labels.get(r.doc_id) is not None]
     bad, good = ([r.score for r in rows if labels[r.doc_id] == k] for k in (1, 0))
     wins = np.mean([(b > g) + (b == g) / 2 for b in bad for g in good])
     assert wins > 0.9
