@@ -34,8 +34,8 @@ PERCENT = 80
 #: Every so-manieth shingle is counted over the whole corpus in step 1.
 COUNTED_PART = 4
 FREQUENCY_BITS, FREQUENCY_ROWS = 20, 64
-#: Documents indexed together; larger groups are searched in blocks of this size.
-BLOCK_DOCS = 4000
+#: Shingles indexed together; groups with more are searched in blocks of about this size.
+BLOCK_SHINGLES = 750_000
 
 
 def text_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -213,9 +213,10 @@ def linked_groups(index: InvertedIndex, sets: list[np.ndarray]) -> np.ndarray:
 
 def _links(sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Edges ``(a, b)`` whose components are those of all links, from a search of each group."""
-    sized = groups.withColumns({"size": F.count(F.lit(1)).over(Window.partitionBy("component"))})
-    blocks = F.ceil(F.col("size") / BLOCK_DOCS).cast("int")
-    placed = (sized.withColumn("blocks", blocks)
+    weighed = groups.join(sets.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+    sizes = (weighed.groupBy("component").agg(F.sum("n_shingles").alias("size"))
+             .select("component", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+    placed = (groups.join(sizes, "component")
               .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("own")))))
     dealt = (sets.select("doc_id", "shingles").join(placed, F.col("doc_id") == F.col("node"))

@@ -42,9 +42,9 @@ def near_copies(seed: int) -> dict[int, str | None]:
     return texts
 
 
-@pytest.mark.parametrize("block_docs", [jaccard_join.BLOCK_DOCS, 3])
-def test_groups(spark, monkeypatch, block_docs):
-    monkeypatch.setattr(jaccard_join, "BLOCK_DOCS", block_docs)
+@pytest.mark.parametrize("block_shingles", [jaccard_join.BLOCK_SHINGLES, 200])
+def test_groups(spark, monkeypatch, block_shingles):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block_shingles)
     texts = near_copies(5)
     got = {tuple(r) for r in jaccard_join.similar_documents(frame(spark, texts)).collect()}
     assert got == brute_force(texts)
