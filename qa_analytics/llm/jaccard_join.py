@@ -15,6 +15,7 @@ Equal sets are joined as one, so copies cost nothing beyond step 1.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +36,7 @@ PERCENT = 80
 COUNTED_PART = 4
 FREQUENCY_BITS, FREQUENCY_ROWS = 20, 64
 #: Shingles indexed together; groups with more are searched in blocks of about this size.
-BLOCK_SHINGLES = 750_000
+BLOCK_SHINGLES = 1_500_000
 
 
 def text_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -214,14 +215,27 @@ def linked_groups(index: InvertedIndex, sets: list[np.ndarray]) -> np.ndarray:
 def _links(sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Edges ``(a, b)`` whose components are those of all links, from a search of each group."""
     weighed = groups.join(sets.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
-    sizes = (weighed.groupBy("component").agg(F.sum("n_shingles").alias("size"))
-             .select("component", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    placed = (groups.join(sizes, "component")
-              .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("own")))))
+    total = weighed.groupBy("component").agg(F.sum("n_shingles").alias("total"))
+    # Large groups are split by set size: similar sets lie on the same level or on neighbouring ones.
+    step = 1.0001 * math.log(100 / PERCENT)
+    level = F.when(F.col("total") > BLOCK_SHINGLES, F.floor(F.log("n_shingles") / step)).otherwise(0).cast("int")
+    levels = weighed.join(total, "component").withColumn("level", level)
+    blocks = (levels.groupBy("component", "level")
+              .agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+    below = blocks.select("component", (F.col("level") + 1).alias("level"), F.col("blocks").alias("below"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    # A document is indexed in its own block and searched for in those before it and on the level below.
+    here = F.transform(F.sequence(F.lit(0), F.col("own")), lambda b: F.struct(F.col("level").alias("level"), b.alias("block")))
+    lower = F.transform(F.sequence(F.lit(1), F.col("below")),
+                        lambda b: F.struct((F.col("level") - 1).alias("level"), (b - 1).alias("block")))
+    placed = (levels.join(blocks, ["component", "level"]).join(below, ["component", "level"], "left").withColumn("own", own)
+              .select("component", "node", F.col("level").alias("own_level"), "own",
+                      F.inline(F.when(F.col("below").isNull(), here).otherwise(F.concat(here, lower)))))
+    indexed = (F.col("own_level") == F.col("level")) & (F.col("own") == F.col("block"))
     dealt = (sets.select("doc_id", "shingles").join(placed, F.col("doc_id") == F.col("node"))
-             .select("component", "block", (F.col("own") == F.col("block")).alias("indexed"), "doc_id", "shingles")
-             .repartition("component", "block").sortWithinPartitions("component", "block", F.desc("indexed"), "doc_id"))
+             .select("component", "level", "block", indexed.alias("indexed"), "doc_id", "shingles")
+             .repartition("component", "level", "block")
+             .sortWithinPartitions("component", "level", "block", F.desc("indexed"), "doc_id"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, ids, sets, index, group = None, [], [], None, None
@@ -236,12 +250,12 @@ def _links(sets: DataFrame, groups: DataFrame) -> DataFrame:
                     heads.extend(ids[g] for g in group)
                     tails.extend(ids)
 
-            for component, block, indexed, doc_id, shingles in zip(*(c.to_pylist() for c in batch.columns)):
-                if (component, block) != key:
+            for *block, is_indexed, doc_id, shingles in zip(*(c.to_pylist() for c in batch.columns)):
+                if block != key:
                     settle()
-                    key, ids, sets, index = (component, block), [], [], None
+                    key, ids, sets, index = block, [], [], None
                 wanted = np.frombuffer(shingles, np.uint64)
-                if indexed:
+                if is_indexed:
                     ids.append(doc_id)
                     sets.append(wanted)
                     continue
