@@ -114,14 +114,14 @@ def _search() -> Callable[[pa.Table], pa.RecordBatch]:
 
         array = suffix_array(text)
         fresh = common_prefixes(text, array, WINDOW_BYTES) < WINDOW_BYTES
-        group = np.cumsum(fresh)
         kept = is_window[array]
-        at, group = array[kept], group[kept]
-        # Rows come in the order of document and start, so the smallest segment and position is the earliest.
-        order = np.lexsort((start[segment[at]] + inner[at], doc_id[segment[at]], group)) if len(at) else at
-        at, group = at[order], group[order]
+        at, group = array[kept], np.cumsum(fresh)[kept]
         head = np.concatenate([[True], group[1:] != group[:-1]])[:len(at)]
-        lead = at[head][np.cumsum(head) - 1] if len(at) else at
+        group = np.cumsum(head) - 1
+        # Equal windows have the same anchor, whose rows come in the order of document and start: the
+        # smallest position is the earliest.
+        first_at = np.minimum.reduceat(at, np.flatnonzero(head)) if len(at) else at
+        lead = first_at[group]
         place = start[segment] + inner
         repeat = (doc_id[segment[at]] != doc_id[segment[lead]]) | (place[at] != place[lead])
         flags = np.zeros(len(text), bool)
@@ -129,13 +129,12 @@ def _search() -> Callable[[pa.Table], pa.RecordBatch]:
 
         again, alone = anchor == earlier["anchor"], anchor[0] == anchor[-1]
         if again.any() or alone:
-            heads = at[head]
-            strings = _windows_as_strings(text, heads)
-            known = np.zeros(len(heads), bool)
+            strings = _windows_as_strings(text, first_at)
+            known = np.zeros(len(first_at), bool)
             for old in earlier["strings"]:
                 near = old[np.minimum(np.searchsorted(old, strings), len(old) - 1)]
-                known |= (near == strings) & again[segment[heads]]
-            flags[at[known[np.cumsum(head) - 1] & again[segment[at]]]] = True
+                known |= (near == strings) & again[segment[first_at]]
+            flags[at[known[group] & again[segment[at]]]] = True
             if not again.all():
                 earlier["strings"] = []
             if alone:
