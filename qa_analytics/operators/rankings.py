@@ -53,7 +53,7 @@ def related_tag_pairs(posts: DataFrame, k: int = 100) -> DataFrame:
     pairs = (question_tags(posts)
              .select("Id", F.explode(tag_pairs(F.col("tags"))).alias("p"))
              .select("Id", "p.tag_a", "p.tag_b"))
-    counts = pairs.groupBy("tag_a", "tag_b").agg(F.count_distinct("Id").alias("questions"))
+    counts = pairs.groupBy("tag_a", "tag_b").agg(F.count("*").alias("questions"))
     w = Window.orderBy(F.col("questions").desc())
     return counts.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= k)
 

@@ -5,16 +5,16 @@ For every site and each of its eight dump files the job writes
 * the typed table as Parquet,            ``<out>/parquet/<table>/site=<site>/``
 * a CSV export (header, U+001E between fields), ``<out>/csv/<table>/site=<site>/``
 * a JSON Lines export with explicit nulls, ``<out>/jsonl/<table>/site=<site>/``
-* the quarantine of bad lines,           ``<out>/quarantine/site=<site>/``
+* the quarantine of bad lines,           ``<out>/quarantine/site=<site>/file_name=<file>/``
 
 and reports good rows and bad lines per site and table.
 
-All writes use dynamic partition overwrite on ``site``: loading a set of
-sites replaces exactly those sites' partitions and leaves every other site
-untouched, so a rerun never doubles a table.  Each table is one narrow
-scan-parse-write stage (the file-name filter is pushed into the Parquet scan
-of the lines), so the work spreads over as many tasks as the lines have
-splits, with no shuffle at all.
+All writes use dynamic partition overwrite: loading a set of sites replaces
+exactly those sites' partitions and leaves every other site untouched, so a
+rerun never doubles a table; a partition that gets no rows this time is
+emptied.  Every line of the wanted files is parsed once, into a table in the
+shared scratch folder that the typed tables and the quarantine are taken
+from, with no shuffle at all.
 """
 
 from __future__ import annotations
@@ -24,11 +24,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import fresh_dir
 from ..sources import dump_xml
 from ..sources.tables import DUMP_TABLES
 
 CSV_SEPARATOR = "\u001e"
 FORMATS = ("parquet", "csv", "jsonl")
+TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+PARSED = "site string, line_no bigint, line string, status string, attrs map<string,string>, file_name string"
+QUARANTINE = "site string, file_name string, line_no bigint, line string"
 
 
 def table_dir(out_dir: str, fmt: str, table: str) -> str:
@@ -39,10 +43,19 @@ def quarantine_dir(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/quarantine"
 
 
-def _writer(df: DataFrame):
+def _writer(df: DataFrame, *keys: str):
     return (df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("site"))
+            .partitionBy("site", *keys))
+
+
+def _empty_partitions(spark: SparkSession, path: str, fmt: str, partitions: Iterable[str]) -> None:
+    """Overwrite each of the given partitions (``site=a``) that is stored with one that has no rows."""
+    jvm = spark.sparkContext._jvm
+    for partition in partitions:
+        folder = jvm.org.apache.hadoop.fs.Path(f"{path}/{partition}")
+        if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+            spark.createDataFrame([], "line_no bigint").write.mode("overwrite").format(fmt).save(f"{path}/{partition}")
 
 
 def write_csv(df: DataFrame, path: str, partition_by_site: bool = True) -> None:
@@ -56,14 +69,14 @@ def write_csv(df: DataFrame, path: str, partition_by_site: bool = True) -> None:
     (w.option("header", "true").option("sep", CSV_SEPARATOR)
      .option("quoteAll", "true").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("emptyValue", "").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+     .option("emptyValue", "").option("timestampNTZFormat", TIMESTAMPS)
      .csv(path))
 
 
 def write_jsonl(df: DataFrame, path: str, partition_by_site: bool = True) -> None:
     """JSON Lines with every column on every line (NULL as ``null``)."""
     w = _writer(df) if partition_by_site else df.write.mode("overwrite")
-    w.option("ignoreNullFields", "false").json(path)
+    w.option("ignoreNullFields", "false").option("timestampNTZFormat", TIMESTAMPS).json(path)
 
 
 def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
@@ -71,12 +84,13 @@ def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return (spark.read.schema(ddl).option("header", "true").option("sep", CSV_SEPARATOR)
             .option("multiLine", "true").option("escape", '"')
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+            .option("timestampNTZFormat", TIMESTAMPS)
             .option("mode", "FAILFAST").csv(path))
 
 
 def read_jsonl(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    return spark.read.schema(ddl).option("mode", "FAILFAST").json(path)
+    return (spark.read.schema(ddl).option("timestampNTZFormat", TIMESTAMPS)
+            .option("mode", "FAILFAST").json(path))
 
 
 def export_table(rows: DataFrame, out_dir: str, table: str,
@@ -98,7 +112,7 @@ def export_table(rows: DataFrame, out_dir: str, table: str,
         _writer(rows).parquet(path)
         if sites is not None:
             source = (rows.sparkSession.read.schema(rows.schema).parquet(path)
-                      .where(F.col("site").isin(sites)).select(*rows.columns))
+                      .where(F.col("site").isin(sites)).select(*[F.col(f"`{c}`") for c in rows.columns]))
     if "csv" in formats:
         write_csv(source, table_dir(out_dir, "csv", table))
     if "jsonl" in formats:
@@ -114,25 +128,40 @@ def load_sites(lines: DataFrame, out_dir: str, tables: Iterable[str] = DUMP_TABL
     names (one per dump archive, so a short list) are read first so that
     later reads of the stored tables touch only those sites' partitions.
     """
+    spark, tables, formats = lines.sparkSession, tuple(tables), tuple(formats)
     sites = sorted(r.site for r in lines.select("site").distinct().collect())
-    parsed = dump_xml.parse_lines(lines)
-    formats = tuple(formats)
-    tables = tuple(tables)
+    parsed = parse_once(lines, tables)
+    seen = {(r.site, r.file_name, r.status) for r in parsed.select("site", "file_name", "status").distinct().collect()}
     for table in tables:
-        export_table(dump_xml.typed_rows(parsed, table), out_dir, table, formats, sites)
+        file_name = dump_xml.TABLE_FILES[table]
+        extra = dump_xml.extra_attribute_names(parsed, table)
+        export_table(dump_xml.typed_rows(parsed, table, extra), out_dir, table, formats, sites)
+        gone = [f"site={s}" for s in sites if (s, file_name, "row") not in seen]
+        for fmt in formats:
+            _empty_partitions(spark, table_dir(out_dir, fmt, table), fmt.removesuffix("l"), gone)
+        _empty_partitions(spark, quarantine_dir(out_dir), "parquet", [
+            f"site={s}/file_name={file_name}" for s in sites if (s, file_name, "bad") not in seen])
     write_quarantine(parsed, out_dir, tables)
 
 
+def parse_once(lines: DataFrame, tables: Iterable[str] = DUMP_TABLES) -> DataFrame:
+    """The judged rows and bad lines of the tables' files, stored so that each line is parsed once."""
+    files = [dump_xml.TABLE_FILES[t] for t in tables]
+    path = fresh_dir(lines.sparkSession, "parsed") + "/lines"
+    parsed = dump_xml.parse_lines(lines.where(F.col("file_name").isin(files))).where(F.col("status") != "skip")
+    parsed.write.partitionBy("file_name").parquet(path)
+    return lines.sparkSession.read.schema(PARSED).parquet(path)
+
+
 def write_quarantine(parsed: DataFrame, out_dir: str, tables: Iterable[str] = DUMP_TABLES) -> None:
-    """Write the bad lines of the given tables' files, partitioned by site."""
+    """Write the bad lines of the given tables' files, partitioned by site and file."""
     files = [dump_xml.TABLE_FILES[t] for t in tables]
-    _writer(dump_xml.bad_lines(parsed).where(F.col("file_name").isin(files))) \
+    _writer(dump_xml.bad_lines(parsed).where(F.col("file_name").isin(files)), "file_name") \
         .parquet(quarantine_dir(out_dir))
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.parquet(quarantine_dir(out_dir))
-            .select("site", "file_name", "line_no", "line"))
+    return spark.read.schema(QUARANTINE).parquet(quarantine_dir(out_dir)).where(F.col("line_no").isNotNull())
 
 
 def read_loaded(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
@@ -141,12 +170,16 @@ def read_loaded(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     Sites loaded at different times are matched by column name; a column
     one site lacks reads as NULL.
     """
-    df = spark.read.option("mergeSchema", "true").parquet(table_dir(out_dir, "parquet", table))
+    path = table_dir(out_dir, "parquet", table)
+    stored = spark.read.schema("site string").parquet(path)
+    if stored.isEmpty():
+        return dump_xml.typed_rows(spark.createDataFrame([], PARSED), table)
+    df = spark.read.option("mergeSchema", "true").parquet(path).drop("line_no")
     declared = ["site", *(c for c, _ in dump_xml.DECLARED[table])]
     if table in dump_xml.LABELLED:
         declared.append(dump_xml.LABELLED[table][1])
     extra = [c for c in df.columns if c not in declared]
-    return df.select(*declared, *extra)
+    return df.select(*declared, *[F.col(f"`{c}`") for c in extra])
 
 
 def _site_tables(sites: DataFrame, tables: Iterable[str]) -> DataFrame:
@@ -160,7 +193,7 @@ def loaded_row_counts(spark: SparkSession, out_dir: str, sites: DataFrame,
     tables = tuple(tables)
     counts = None
     for table in tables:
-        c = (spark.read.parquet(table_dir(out_dir, "parquet", table))
+        c = (spark.read.schema("site string, Id bigint").parquet(table_dir(out_dir, "parquet", table))
              .groupBy("site").agg(F.count(F.lit(1)).alias("rows"))
              .withColumn("table_name", F.lit(table)))
         counts = c if counts is None else counts.unionByName(c)
@@ -174,8 +207,7 @@ def dump_etl(spark: SparkSession, lines: DataFrame, out_dir: str,
     tables = tuple(tables)
     load_sites(lines, out_dir, tables, formats)
     sites = lines.select("site").distinct()
-    bad = (spark.read.parquet(quarantine_dir(out_dir))
-           .join(F.broadcast(sites), "site", "left_semi")
+    bad = (read_quarantine(spark, out_dir).join(sites, "site", "left_semi")
            .withColumn("table_name", _file_table(F.col("file_name")))
            .groupBy("site", "table_name").agg(F.count(F.lit(1)).alias("bad_lines")))
     return (loaded_row_counts(spark, out_dir, sites, tables)
