@@ -23,7 +23,7 @@ from .textarrays import RangeHash, find_words, ragged, slices, text_bytes
 WINDOW_WORDS, BLOCK_WORDS = 20, 10
 WORDS = Unit(WINDOW_WORDS, gram=6, words=True)
 #: Text of one search, in bytes.
-SEARCH_BYTES = 8 << 20
+SEARCH_BYTES = 3 << 20
 #: A block with more hits per occurrence than this is settled by sorting whole windows.
 MOST_HITS = 32
 

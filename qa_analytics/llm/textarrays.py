@@ -149,7 +149,7 @@ def binary_column(data: np.ndarray, length: np.ndarray) -> pa.Array:
     return made.cast(pa.binary())
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each hold about ``most`` bytes.
 
     A single longer text stays whole in a batch of its own.
