@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..session import fresh_dir
 from ..sources.tables import load_table
 from .textarrays import slices
-from .tokens import END_ID, encoder, tokenizer_path
+from .tokens import END_ID, PieceEncoder, tokenizer_path
 
 #: Ids in a block, give or take one batch of documents.
 BLOCK_TOKENS = 2_000_000
@@ -139,9 +139,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, block_tokens:
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], names=list(row))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc_ids, ids, held, number = [], [], 0, 0
+        doc_ids, ids, held, number, coder = [], [], 0, 0, PieceEncoder(tokenizer)
         for batch in slices(batches, "text"):
-            coder = encoder(tokenizer)
             new = [x + end for x in coder.encode(batch.column("text").to_pylist())]
             doc_ids += batch.column("doc_id").to_pylist()
             ids += new
@@ -150,7 +149,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, block_tokens:
                 yield close(number, doc_ids, ids, coder.vocabulary)
                 doc_ids, ids, held, number = [], [], 0, number + 1
         if ids:
-            yield close(number, doc_ids, ids, encoder(tokenizer).vocabulary)
+            yield close(number, doc_ids, ids, coder.vocabulary)
 
     (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(pack, BLOCK)

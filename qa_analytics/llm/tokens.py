@@ -8,7 +8,6 @@ and copies its ids afterwards.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from collections.abc import Sequence
@@ -72,9 +71,3 @@ class PieceEncoder:
         self._known.update(zip(again, map(self._old.__getitem__, again)))
         self._learn(missing - again)
         return [head + b"".join(map(self._known.__getitem__, s[1:])) for head, s in zip(heads, split)]
-
-
-@functools.lru_cache(maxsize=2)
-def encoder(path: str) -> PieceEncoder:
-    """One encoder per file and Python worker, so that its cache outlives a task."""
-    return PieceEncoder(path)
