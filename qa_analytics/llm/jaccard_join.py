@@ -36,7 +36,7 @@ PERCENT = 80
 COUNTED_PART = 4
 FREQUENCY_BITS, FREQUENCY_ROWS = 20, 64
 #: Shingles indexed together; groups with more are searched in blocks of about this size.
-BLOCK_SHINGLES = 1_500_000
+BLOCK_SHINGLES = 1_000_000
 
 
 def text_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -22,8 +22,8 @@ from .textarrays import binary_column, ragged, slices
 from .tokens import END_ID, PieceEncoder, tokenizer_path
 
 SEQUENCE_TOKENS = 2048
-#: Ids that one task holds before it packs them: about a thousand sequences, so that few stay part-filled.
-BLOCK_TOKENS = 2_000_000
+#: Ids that one task holds before it packs them: about five hundred sequences, so that few stay part-filled.
+BLOCK_TOKENS = 1_000_000
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 

@@ -30,7 +30,7 @@ def tokenizer_path(name: str) -> str:
 class PieceEncoder:
     """Encodes texts as little-endian 32-bit ids, as the tokenizer itself would."""
 
-    def __init__(self, path: str, most_cached: int = 200_000):
+    def __init__(self, path: str, most_cached: int = 100_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
