@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import catalog, checks, closes, comments, estimates, graphs, joins, models, rankings
+from .operators import catalog, checks, closes, comments, estimates, graphs, joins, models, newcomers, rankings
 from .operators import response, revisions, sessions, sites, storage, users, yearly
 from .plans import dump_etl, exports, upsert, warehouse
 from .session import fresh_dir
@@ -349,3 +349,15 @@ def user_reputation_from_votes(spark: SparkSession, base: str) -> DataFrame:
 
 def close_voters(spark: SparkSession, base: str) -> DataFrame:
     return closes.close_voters(*_t(spark, base, "post_history"))
+
+
+def question_close_reasons_per_year(spark: SparkSession, base: str) -> DataFrame:
+    return closes.question_close_reasons_per_year(*_t(spark, base, "close_events"))
+
+
+def tag_experts(spark: SparkSession, base: str) -> DataFrame:
+    return rankings.tag_experts(*_t(spark, base, "posts"))
+
+
+def newcomer_return(spark: SparkSession, base: str) -> DataFrame:
+    return newcomers.newcomer_return(*_t(spark, base, "posts", "comments"))

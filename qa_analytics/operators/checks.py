@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.measures import count_if, micros_between
+from ..functions.keys import same_key
+from ..functions.measures import count_if, sum_or_zero
 from ..functions.snapshots import distinct_rows, latest_posts
 
 # Foreign keys of the entity model: (child table, child column, parent table).
@@ -23,62 +24,60 @@ RELATIONSHIPS = (
 )
 
 
-def _child_keys(tables: dict[str, DataFrame], parent: str) -> DataFrame:
-    """(relationship, child_id, key) for every relationship with ``parent``,
-    one row per child Id (posts: newest snapshot), as one union.  Each child
-    table is reduced once with all of its key columns."""
-    bases: dict[str, DataFrame] = {}
-    for child in dict.fromkeys(c for c, _, p in RELATIONSHIPS if p == parent):
-        cols = ["Id", *[k for c, k, p in RELATIONSHIPS if c == child]]
-        bases[child] = (latest_posts(tables["posts"], cols) if child == "posts"
-                        else distinct_rows(tables[child], cols))
-    parts = [bases[child].select(F.lit(f"{child}.{col}").alias("relationship"),
-                                 F.col("Id").alias("child_id"), F.col(col).cast("bigint").alias("key"))
-             for child, col, par in RELATIONSHIPS if par == parent]
+def _child_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """(relationship, parent, child_id, key) for every foreign key.
+
+    One row per child Id (posts: newest snapshot) and relationship.  Each child
+    table is read and reduced once, with all of its key columns.
+    """
+    parts = []
+    for child in dict.fromkeys(c for c, _, _ in RELATIONSHIPS):
+        keys = [(col, parent) for c, col, parent in RELATIONSHIPS if c == child]
+        cols = ["Id", *[col for col, _ in keys]]
+        base = latest_posts(tables["posts"], cols) if child == "posts" else distinct_rows(tables[child], cols)
+        links = F.array(*[F.struct(F.lit(f"{child}.{col}").alias("relationship"), F.lit(parent).alias("parent"),
+                                   F.col(col).cast("bigint").alias("key")) for col, parent in keys])
+        parts.append(base.select(F.col("Id").alias("child_id"), F.inline(links)))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _parent_ids(tables: dict[str, DataFrame], parent: str) -> DataFrame:
-    return tables[parent].select(F.col("Id").alias("_parent_id")).distinct()
+def _parent_ids(tables: dict[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [
+        tables[parent].select(F.lit(parent).alias("_parent"), F.col("Id").alias("_parent_id")).distinct()
+        for parent in dict.fromkeys(p for _, _, p in RELATIONSHIPS)])
 
 
 def relationship_check(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, NULL keys and orphan keys per foreign key.
+    """Rows, NULL keys and orphan keys per foreign key; zeros where the child table is empty.
 
     Child rows are first reduced to (relationship, key, rows) so that the
     join to the parent Ids sees one row per distinct key: a key held by a
     third of all rows (the housekeeping account, a popular post) costs no
     more than any other.
     """
-    out = []
-    for parent in ("posts", "users"):
-        keyed = (_child_keys(tables, parent).groupBy("relationship", "key")
-                 .agg(F.count_distinct("child_id").alias("n")))
-        parents = _parent_ids(tables, parent)
-        joined = keyed.join(parents, keyed["key"] == parents["_parent_id"], "left")
-        out.append(joined.groupBy("relationship").agg(
-            F.sum("n").cast("bigint").alias("rows"),
-            F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_keys"),
-            F.coalesce(F.sum(F.when(F.col("key").isNotNull() & F.col("_parent_id").isNull(), F.col("n"))),
-                       F.lit(0)).cast("bigint").alias("orphans")))
-    return reduce(DataFrame.unionByName, out)
+    every = F.array(*[F.struct(F.lit(f"{child}.{col}").alias("relationship"), F.lit(parent).alias("parent"))
+                      for child, col, parent in RELATIONSHIPS])
+    none = (tables["posts"].sparkSession.range(1)
+            .select(F.inline(every)).withColumns({"child_id": F.lit(None).cast("bigint"),
+                                                  "key": F.lit(None).cast("bigint")}))
+    keyed = (_child_keys(tables).unionByName(none).groupBy("relationship", "parent", "key")
+             .agg(F.count_distinct("child_id").alias("n")))
+    parents = _parent_ids(tables)
+    joined = keyed.join(parents, (keyed["parent"] == parents["_parent"]) & (keyed["key"] == parents["_parent_id"]), "left")
+    missing = F.col("key").isNotNull() & F.col("_parent_id").isNull()
+    return joined.groupBy("relationship").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        sum_or_zero(F.when(F.col("key").isNull(), F.col("n"))).alias("null_keys"),
+        sum_or_zero(F.when(missing, F.col("n"))).alias("orphans"))
 
 
 def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Each child row whose non-NULL key matches no parent row.
-
-    Orphan keys are found on distinct keys first; only then are the child
-    rows semi-joined to that (usually small) key set.
-    """
-    out = []
-    for parent in ("posts", "users"):
-        children = _child_keys(tables, parent).where(F.col("key").isNotNull())
-        parents = _parent_ids(tables, parent)
-        keys = children.select("relationship", "key").distinct()
-        orphan_keys = keys.join(parents, keys["key"] == parents["_parent_id"], "left_anti")
-        out.append(children.join(orphan_keys, ["relationship", "key"], "left_semi")
-                   .select("relationship", "child_id", F.col("key").alias("value")))
-    return reduce(DataFrame.unionByName, out)
+    """Each child row whose non-NULL key matches no parent row."""
+    children = _child_keys(tables).where(F.col("key").isNotNull())
+    parents = _parent_ids(tables)
+    found = (children["parent"] == parents["_parent"]) & same_key(children["key"], parents["_parent_id"])
+    return (children.join(parents, found, "left_anti")
+            .select("relationship", "child_id", F.col("key").alias("value")))
 
 
 def comment_count_check(posts: DataFrame, comments: DataFrame) -> DataFrame:
@@ -110,13 +109,13 @@ def date_order_check(posts: DataFrame, comments: DataFrame) -> DataFrame:
     q = latest.where(F.col("PostTypeId") == 1).select(F.col("Id").alias("_qid"),
                                                       F.col("CreationDate").alias("_q_at"))
     a = latest.where(F.col("PostTypeId") == 2)
-    answer_first = (a.join(q, a["ParentId"] == q["_qid"])
+    answer_first = (a.join(q, same_key(a["ParentId"], q["_qid"]))
                     .where(F.col("CreationDate") < F.col("_q_at"))
                     .select(F.lit("answer_before_question").alias("check"), "Id",
                             F.col("CreationDate").alias("at"), F.col("_q_at").alias("reference_at")))
     c = distinct_rows(comments, ["Id", "PostId", "CreationDate"])
     p = latest.select(F.col("Id").alias("_pid"), F.col("CreationDate").alias("_p_at"))
-    comment_first = (c.join(p, c["PostId"] == p["_pid"])
+    comment_first = (c.join(p, same_key(c["PostId"], p["_pid"]))
                      .where(F.col("CreationDate") < F.col("_p_at"))
                      .select(F.lit("comment_before_post").alias("check"), "Id",
                              F.col("CreationDate").alias("at"), F.col("_p_at").alias("reference_at")))
@@ -147,7 +146,7 @@ def link_types_summary(post_links: DataFrame, posts: DataFrame) -> DataFrame:
     from ..functions.labels import LINK_TYPES, label
     links = post_links.select("Id", "PostId", "RelatedPostId", "LinkTypeId")
     ids = posts.select(F.col("Id").alias("_pid")).distinct()
-    j = links.join(ids, links["RelatedPostId"] == ids["_pid"], "left")
+    j = links.join(ids, same_key(links["RelatedPostId"], ids["_pid"]), "left")
     agg = (j.groupBy(F.col("LinkTypeId").alias("link_type_id"))
            .agg(F.count_distinct("Id").alias("links"), F.count_distinct("PostId").alias("source_posts"),
                 F.count_distinct("RelatedPostId").alias("target_posts"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.keys import same_key
 from ..functions.snapshots import latest_posts
 from ..session import ensure_checkpoint_dir
 
@@ -31,8 +32,8 @@ def duplicate_edges(post_links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the smallest id around it."""
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    return (both.where(F.col("b") > F.col("a")).join(low, "a")
+    low = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    return (both.where(F.col("b") > F.col("a")).join(low, same_key(F.col("a"), F.col("node")))
             .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 
 
@@ -111,9 +112,9 @@ def asker_answerer_edges(posts: DataFrame) -> DataFrame:
     latest = latest_posts(posts, ["Id", "PostTypeId", "ParentId", "OwnerUserId"])
     q = latest.where(F.col("PostTypeId") == 1).select(F.col("Id").alias("_qid"),
                                                       F.col("OwnerUserId").alias("src"))
-    a = latest.where(F.col("PostTypeId") == 2).select(F.col("ParentId").alias("_qid"),
+    a = latest.where(F.col("PostTypeId") == 2).select(F.col("ParentId").alias("_parent"),
                                                       F.col("OwnerUserId").alias("dst"))
-    return (a.join(q, "_qid")
+    return (a.join(q, same_key(F.col("_parent"), F.col("_qid")))
             .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight")))
 
@@ -164,6 +165,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         ranks = nxt.drop("_old")
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_iter} steps")
     return ranks.select("node", "rank")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.keys import same_key
 from ..functions.labels import post_type
 from ..functions.snapshots import distinct_rows, latest_posts
 
@@ -19,13 +20,12 @@ def comments_with_post_type(comments: DataFrame, posts: DataFrame) -> DataFrame:
     """Each distinct comment with the type of the post it belongs to.
 
     A comment on a post that is not stored, or whose code has no label, gets
-    ``Unknown``.  The join is a left join on PostId; a post that draws very
-    many comments makes one join partition large, which AQE's skew handling
-    splits at run time (the posts side has one row per key).
+    ``Unknown``.  A post that draws very many comments makes one join partition
+    large; AQE splits it at run time.
     """
     c = distinct_rows(comments, ["Id", "PostId", "CreationDate", "UserId"])
     p = post_types(posts).withColumnRenamed("Id", "_post_id")
-    return (c.join(p, c["PostId"] == p["_post_id"], "left")
+    return (c.join(p, same_key(c["PostId"], p["_post_id"]), "left")
             .select("Id", "PostId", "CreationDate", "UserId",
                     F.coalesce("post_type", F.lit("Unknown")).alias("post_type")))
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.keys import same_key
 from ..functions.labels import post_type
-from ..functions.measures import count_if, year
+from ..functions.measures import count_if, sum_or_zero, year
 from ..functions.snapshots import latest_posts
 from ..functions.tags import tag_array, tag_pairs
 from .joins import flag_accepted
@@ -73,3 +74,27 @@ def tag_usage_per_year(posts: DataFrame) -> DataFrame:
     return (exploded.groupBy("year", "tag")
             .agg(F.count("*").alias("questions"), F.sum("_answers").cast("bigint").alias("answers"),
                  F.count("AcceptedAnswerId").alias("accepted")))
+
+
+def tag_experts(posts: DataFrame, k: int = 10) -> DataFrame:
+    """Per tag, the users whose answers earned the highest total score (ties kept).
+
+    An answer counts for each tag of its question; users whose total is not
+    above zero are left out.  Answers are summed per question and user before tags multiply them.
+    """
+    latest = latest_posts(posts, ["Id", "PostTypeId", "ParentId", "OwnerUserId", "Score"])
+    q = question_tags(posts)
+    accepted = q.select(F.col("Id").alias("ParentId"), F.col("AcceptedAnswerId").alias("Id"), F.lit(1).alias("_accepted"))
+    answers = (latest.where((F.col("PostTypeId") == 2) & F.col("OwnerUserId").isNotNull())
+               .join(accepted, ["Id", "ParentId"], "left")
+               .groupBy("ParentId", "OwnerUserId")
+               .agg(F.count("*").alias("_answers"), sum_or_zero(F.col("Score")).alias("_score"),
+                    F.count("_accepted").alias("_accepted")))
+    per_user = (answers.join(q.select("Id", "tags"), same_key(F.col("ParentId"), F.col("Id")))
+                .select(F.explode("tags").alias("tag"), "OwnerUserId", "_answers", "_score", "_accepted")
+                .groupBy("tag", "OwnerUserId")
+                .agg(F.sum("_answers").alias("answers"), F.sum("_score").alias("score"),
+                     F.sum("_accepted").alias("accepted"))
+                .where(F.col("score") > 0))
+    w = Window.partitionBy("tag").orderBy(F.col("score").desc())
+    return per_user.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= k)

@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import BADGE_CLASSES, HISTORY_TYPES, VOTE_TYPES, label, post_type
 from ..functions.measures import count_if, percent, ratio, sum_or_zero, year
 from ..functions.snapshots import distinct_rows, latest_posts
-from .joins import posts_with_owner
 
 
 def avg_comments_per_user_year(comments: DataFrame) -> DataFrame:
@@ -69,14 +68,15 @@ def users_created_per_year(users: DataFrame) -> DataFrame:
 def users_by_post_type(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct owners per post type, by the owners' sign-up year and overall.
 
-    One rollup over the distinct (type, owner, sign-up year) triples gives
+    Posts are reduced to distinct (type, owner) pairs before users join, so an
+    owner of very many posts costs a few rows.  One rollup gives
     both levels; the grand total is dropped, and owners without a sign-up
     date appear only on the overall row (signup_year NULL).
     """
-    base = (posts_with_owner(posts, users)
-            .select(post_type("PostTypeId").alias("post_type"), "OwnerUserId",
-                    year("owner_created").alias("signup_year"))
-            .distinct())
+    owners = (latest_posts(posts, ["Id", "PostTypeId", "OwnerUserId"])
+              .select(post_type("PostTypeId").alias("post_type"), "OwnerUserId").distinct())
+    signups = users.select(F.col("Id").alias("OwnerUserId"), year("CreationDate").alias("signup_year")).distinct()
+    base = owners.join(signups, "OwnerUserId")
     rolled = (base.rollup("post_type", "signup_year")
               .agg(F.count_distinct("OwnerUserId").alias("users"), F.grouping_id().alias("_g")))
     keep = ((F.col("_g") == 1) | ((F.col("_g") == 0) & F.col("signup_year").isNotNull()))
@@ -232,16 +232,24 @@ def yearly_trend(comments: DataFrame, posts: DataFrame, users: DataFrame) -> Dat
     year tied at the maximum is a peak.  The window runs over the small
     yearly tables only.
     """
-    def metric(df: DataFrame, name: str, col: str) -> DataFrame:
-        return df.select(F.lit(name).alias("metric"), "year", F.col(col).cast("double").alias("value"))
-
-    qa = answers_by_question_year(posts)
+    def metric(name: str, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("metric"), value.cast("double").alias("value"))
+
+    question = F.col("PostTypeId") == 1
+    per_year = (latest_posts(posts, ["Id", "PostTypeId", "CreationDate", "OwnerUserId", "AnswerCount", "AcceptedAnswerId"])
+                .where(F.col("CreationDate").isNotNull())
+                .groupBy(year("CreationDate").alias("year"))
+                .agg(F.count("OwnerUserId").alias("posts"), F.count_distinct("OwnerUserId").alias("owners"),
+                     count_if(question).alias("questions"),
+                     sum_or_zero(F.when(question, F.col("AnswerCount"))).alias("answers"),
+                     F.count(F.when(question, F.col("AcceptedAnswerId"))).alias("accepted")))
+    of_posts = per_year.select("year", "questions", F.inline(F.array(
+        metric("posts_per_user", ratio("posts", "owners")),
+        metric("answers", F.col("answers")), metric("accepted", F.col("accepted")))))
     series = reduce(DataFrame.unionByName, [
-        metric(avg_comments_per_user_year(comments), "comments_per_user", "per_user"),
-        metric(avg_posts_per_user_year(posts), "posts_per_user", "per_user"),
-        metric(qa, "answers", "answers"),
-        metric(qa, "accepted", "accepted"),
-        metric(users_created_per_year(users), "signups", "users"),
+        of_posts.where((F.col("metric") == "posts_per_user") | (F.col("questions") > 0)).drop("questions"),
+        avg_comments_per_user_year(comments).select("year", F.inline(F.array(metric("comments_per_user", F.col("per_user"))))),
+        users_created_per_year(users).select("year", F.inline(F.array(metric("signups", F.col("users"))))),
     ])
     by_year = Window.partitionBy("metric").orderBy("year")
     prev_year, prev_value = F.lag("year").over(by_year), F.lag("value").over(by_year)

@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ("posts", "comments", "users", "votes", "badges", "tags", "post_links",
-          "post_history", "dump_lines", "archive_files")
+          "post_history", "dump_lines", "archive_files", "close_events")
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
