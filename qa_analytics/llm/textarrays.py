@@ -9,6 +9,7 @@ A *word* is a maximal run of characters other than space and U+0009-U+000D.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -149,11 +150,23 @@ def binary_column(data: np.ndarray, length: np.ndarray) -> pa.Array:
     return made.cast(pa.binary())
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system.
+
+    A Python worker runs task after task, and the allocators otherwise keep what earlier ones used.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each hold about ``most`` bytes.
 
     A single longer text stays whole in a batch of its own.
     """
+    return_memory()
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -163,3 +176,4 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = 1 << 21) ->
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+    return_memory()
