@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import load_table
-from .textarrays import RangeHash, byte_values, find_words, mix, slices, text_bytes
+from .textarrays import RangeHash, byte_values, find_words, mix, slices, small_batches, text_bytes
 
 EQUAL_LANES, LIKE_LANES = 4, 64
 WIDTH = EQUAL_LANES * 8 + LIKE_LANES * 2
@@ -122,6 +122,7 @@ def edited_fingerprints(docs: DataFrame, parts: int) -> DataFrame:
     ignored.  Rows that share a ``doc_id`` follow one another in any order, and null
     ids come first.
     """
+    small_batches(docs.sparkSession)
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, held = None, None
         for batch in slices(batches, "text"):

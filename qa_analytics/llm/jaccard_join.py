@@ -27,7 +27,7 @@ from ..operators.graphs import connected_components
 from ..session import fresh_dir
 from ..sources.tables import load_table
 from .repeats import NO_ID
-from .textarrays import RangeHash, find_words, lower_ascii, mix, slices, text_bytes
+from .textarrays import RangeHash, find_words, lower_ascii, mix, slices, small_batches, text_bytes
 
 SHINGLE_WORDS = 5
 #: Least similarity in percent: 100 * intersection >= PERCENT * union.
@@ -285,6 +285,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     without words has no shingles and no links.  Rows without an id count as one document
     that comes first, as do rows that share an id.
     """
+    small_batches(docs.sparkSession)
     spark = docs.sparkSession
     path = fresh_dir(spark, "similar")
     rows = shingle_sets(docs, f"{path}/sets")

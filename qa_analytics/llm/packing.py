@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import load_table
-from .textarrays import binary_column, ragged, slices
+from .textarrays import binary_column, ragged, slices, small_batches
 from .tokens import END_ID, PieceEncoder, tokenizer_path
 
 SEQUENCE_TOKENS = 2048
@@ -115,6 +115,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_T
     number from the task's partition, have no gaps inside, and are padded at
     their end by whoever stacks them.
     """
+    small_batches(docs.sparkSession)
     end = np.array([END_ID], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

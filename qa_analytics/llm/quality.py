@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import load_table
-from .textarrays import RangeHash, byte_values, find_words, mix, slices, text_bytes
+from .textarrays import RangeHash, byte_values, find_words, mix, slices, small_batches, text_bytes
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -114,6 +114,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     sources form groups of their own and other columns are ignored.  ``distance``
     is null in groups below ``LEAST_GROUP``, where the base rules alone decide.
     """
+    small_batches(docs.sparkSession)
     spark = docs.sparkSession
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

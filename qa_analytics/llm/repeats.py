@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .textarrays import RangeHash, binary_column, byte_values, find_words, mix, ragged, slices, slide_min, text_bytes
+from .textarrays import (RangeHash, binary_column, byte_values, find_words, mix, ragged, slices, slide_min,
+                         small_batches, text_bytes)
 
 #: The id that rows without one are filed under.
 NO_ID = -(1 << 63)
@@ -86,6 +87,7 @@ def anchor_runs(values: np.ndarray, first: np.ndarray, unit: Unit) -> Runs:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
+    small_batches(docs.sparkSession)
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
                        F.col("text").cast("string").alias("text"))
 

@@ -15,6 +15,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -150,6 +153,16 @@ def binary_column(data: np.ndarray, length: np.ndarray) -> pa.Array:
     return made.cast(pa.binary())
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand Python texts in batches of a few megabytes.
+
+    Spark's own limit is 64 MB, which the JVM and Python both hold, in every running task.  A limit
+    that the session was started with stays.
+    """
+    if not spark.sparkContext.getConf().contains(BATCH_LIMIT):
+        spark.conf.set(BATCH_LIMIT, "4m")
+
+
 def return_memory() -> None:
     """Give freed memory back to the system.
 

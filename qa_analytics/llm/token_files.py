@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import load_table
-from .textarrays import slices
+from .textarrays import slices, small_batches
 from .tokens import END_ID, PieceEncoder, tokenizer_path
 
 #: Ids in a block, give or take one batch of documents.
@@ -124,6 +124,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, block_tokens:
     and ``text`` (null: empty); other columns are ignored, null ids come first and
     repeated rows are written as often as they occur.  An empty table gives files without rows.
     """
+    small_batches(docs.sparkSession)
     end = np.array([END_ID], "<u4").tobytes()
 
     def close(number: int, doc_ids: list, ids: list[bytes], vocabulary: int) -> pa.RecordBatch:

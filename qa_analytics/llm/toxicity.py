@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import load_table
-from .textarrays import RangeHash, byte_values, find_words, lower_ascii, mix, slices, text_bytes
+from .textarrays import RangeHash, byte_values, find_words, lower_ascii, mix, slices, small_batches, text_bytes
 
 #: Most labelled rows that the model is fitted on; a hash of the id picks them.
 FIT_ROWS = 20_000
@@ -124,6 +124,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     training fit into the driver whatever the size of the corpus.  Without labelled
     rows the model gives every text the same low score.
     """
+    small_batches(docs.sparkSession)
     picked = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS))
@@ -164,6 +165,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """``(doc_id, score)`` for every row of ``docs``, from the whole text (null: empty)."""
+    small_batches(docs.sparkSession)
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             doc, index = model.known(*text_terms(batch.column("text")))
