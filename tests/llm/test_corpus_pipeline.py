@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
-from corpus import SCHEMA
+from corpus import SCHEMA, frame, words
 
 from qa_analytics.sources.tables import load_table
 
@@ -26,3 +28,13 @@ def test_no_documents(spark, sf_small):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf_small).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark, sf_small):
+    """Rows without an id and rows that share one are documents of their own."""
+    rng = random.Random(5)
+    a, b, c, d = (" ".join(words(rng, 40)) for _ in range(4))
+    rows = [(None, a), (None, b), (4, b), (3, b + " end"), (7, c), (7, c), (7, d), (None, None), (8, "")]
+    got = corpus_pipeline.one_of_each_group(spark, frame(spark, rows), sf_small).collect()
+    want = [(None, a), (3, b + " end"), (7, c), (7, d), (None, None), (8, "")]
+    assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted(want, key=str)
