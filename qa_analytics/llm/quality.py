@@ -23,7 +23,9 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 LEAST_WORDS, MOST_REPEATED_PERCENT = 20, 30
 #: Share of a group that the estimate is taken from, and how often that share is chosen anew.
-CORE_SHARE, STEPS = 0.75, 4
+CORE_SHARE, STEPS = 0.5, 4
+#: Most that chance adds to a squared distance, so that of many equal documents only a share is in the core.
+TIE = 1e-6
 #: Smaller groups have no reliable covariance: the base rules alone decide there.
 LEAST_GROUP = 50
 #: Squared distance beyond which a document is rejected: about one in ten million
@@ -86,6 +88,17 @@ def _distance() -> Column:
     return sum((apart[i] * apart[j] * F.col("inverse")[i * 5 + j] for i in range(5) for j in range(5)), F.lit(0.0))
 
 
+def _start(rows: DataFrame, keys: list[str], path: str) -> DataFrame:
+    """Per group: the medians, and the inverse of a covariance that has only the median deviations."""
+    middle = lambda x: F.percentile_approx(x, 0.5)
+    rows.groupBy(*keys).agg(F.array(*map(middle, STATISTICS)).alias("centre")).write.parquet(path)
+    medians = rows.sparkSession.read.parquet(path)
+    weights = [1 / (F.pow(1.4826 * middle(F.abs(F.col(x) - F.col("centre")[i])), 2) + LEAST_VARIANCE[i])
+               for i, x in enumerate(STATISTICS)]
+    inverse = F.array(*[weights[i] if i == j else F.lit(0.0) for i in range(5) for j in range(5)])
+    return rows.join(medians, keys).groupBy(*keys).agg(inverse.alias("inverse")).join(medians, keys)
+
+
 def _estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per group: its size, mean and inverse covariance, from sums that combine before the shuffle."""
     pairs = [(i, j) for i in range(5) for j in range(i, 5)]
@@ -133,22 +146,22 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         "base_failed": failed, "x0": F.log1p("n_words"), "x1": F.log(F.greatest(F.col("word_chars"), F.lit(1)) / words),
         "x2": F.sqrt(F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1))),
         "x3": F.log1p("n_dup_lines") / F.log1p(words), "x4": F.sqrt(F.col("n_repeat_words") / words),
-        "group_lang": F.coalesce("lang", F.lit("\x00")), "group_source": F.coalesce("source", F.lit("\x00"))})
+        "group_lang": F.coalesce("lang", F.lit("\x00")), "group_source": F.coalesce("source", F.lit("\x00")),
+        "chance": F.rand(1)})
      .write.parquet(f"{path}/rows"))
     rows, keys = spark.read.parquet(f"{path}/rows"), ["group_lang", "group_source"]
     passed = rows.where(~F.col("base_failed"))
-    core = passed
+    fit = _start(passed, keys, f"{path}/medians")
     for step in range(STEPS + 1):
-        _estimates(core, keys).write.parquet(f"{path}/fit{step}")
-        fit = spark.read.parquet(f"{path}/fit{step}")
-        near = passed.join(fit, keys).withColumn("distance", _distance())
-        (near.groupBy(*keys).agg(F.percentile_approx("distance", CORE_SHARE).alias("limit"),
-                                 F.percentile_approx("distance", 0.5).alias("middle"), F.count(F.lit(1)).alias("size"))
+        fit.write.parquet(f"{path}/fit{step}")
+        found = spark.read.parquet(f"{path}/fit{step}")
+        near = passed.join(found, keys).withColumn("distance", _distance() + TIE * F.col("chance"))
+        (near.groupBy(*keys).agg(F.percentile_approx("distance", CORE_SHARE).alias("middle"), F.count(F.lit(1)).alias("size"))
          .write.parquet(f"{path}/limits{step}"))
         limits = spark.read.parquet(f"{path}/limits{step}")
-        core = near.join(limits, keys).where(F.col("distance") <= F.col("limit"))
+        fit = _estimates(near.join(limits, keys).where(F.col("distance") <= F.col("middle")), keys)
     # The core's covariance is too small by a factor that the median distance shows (4.35 for five normal statistics).
-    judged = (rows.join(fit, keys, "left").join(limits, keys, "left")
+    judged = (rows.join(found, keys, "left").join(limits, keys, "left")
               .withColumn("distance", F.when(F.col("size") >= LEAST_GROUP,
                                              _distance() / F.greatest(F.col("middle") / 4.35, F.lit(1.0)))))
     return judged.select("doc_id", "lang", "source", *(c.split()[0] for c in COUNTS.split(", ")), "base_failed", "distance",

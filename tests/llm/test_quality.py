@@ -38,6 +38,15 @@ def test_outliers_of_a_group_go(spark):
     assert rows[2000].base_failed and not rows[2000].kept
 
 
+def test_copies_of_junk_are_no_core(spark):
+    """A third of the group is one made-up junk text."""
+    rng = random.Random(4)
+    texts = {i: " ".join(words(rng, rng.randrange(60, 140))) for i in range(200)}
+    junk = " ".join(w + "#*" for w in words(rng, 100))
+    kept = {r.doc_id for r in quality_verdicts(frame(spark, {**texts, **{i: junk for i in range(1000, 1100)}})).collect() if r.kept}
+    assert kept == set(texts)
+
+
 def test_odd_rows(spark):
     """Small groups have no limits of their own, and null keys form groups too."""
     rng = random.Random(3)
