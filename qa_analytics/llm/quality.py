@@ -29,10 +29,13 @@ TIE = 1e-6
 #: Smaller groups have no reliable covariance: the base rules alone decide there.
 LEAST_GROUP = 50
 #: Squared distance beyond which a document is rejected: about one in ten million
-#: of a normal population with five statistics.
+#: of a normal population with five statistics.  Distances are scaled to such a population first.
 MOST_DISTANCE = 40.0
-#: Variance that every statistic has at least, so that a group of equal values rejects only clear outliers.
-LEAST_VARIANCE = (0.05, 0.01, 0.001, 0.05, 0.02)
+#: Squared distances that a quarter and half of a normal population stay below.
+NORMAL_QUARTER, NORMAL_HALF = 2.67, 4.35
+#: Most that is added to the variance of each statistic.  Corpora in which it varies less add only what it varies;
+#: this many documents' worth of the values here stands in where a corpus is too small to tell.
+MOST_FLOOR, FLOOR_ROWS = (0.05, 0.01, 0.001, 0.002, 0.002), 50
 STATISTICS = ("x0", "x1", "x2", "x3", "x4")
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -88,18 +91,25 @@ def _distance() -> Column:
     return sum((apart[i] * apart[j] * F.col("inverse")[i * 5 + j] for i in range(5) for j in range(5)), F.lit(0.0))
 
 
-def _start(rows: DataFrame, keys: list[str], path: str) -> DataFrame:
+def _floors(rows: DataFrame) -> list[float]:
+    """What keeps covariances invertible: per statistic, its mean squared deviation from the median, within ``MOST_FLOOR``."""
+    medians = rows.agg(*[F.percentile_approx(x, 0.5) for x in STATISTICS]).first()
+    n, *spread = rows.agg(F.count(F.lit(1)), *[F.avg(F.pow(F.col(x) - F.lit(m), 2)) for x, m in zip(STATISTICS, medians)]).first()
+    return [min(most, (n * (own or 0.0) + FLOOR_ROWS * most) / (n + FLOOR_ROWS)) for own, most in zip(spread, MOST_FLOOR)]
+
+
+def _start(rows: DataFrame, keys: list[str], floors: list[float], path: str) -> DataFrame:
     """Per group: the medians, and the inverse of a covariance that has only the median deviations."""
     middle = lambda x: F.percentile_approx(x, 0.5)
     rows.groupBy(*keys).agg(F.array(*map(middle, STATISTICS)).alias("centre")).write.parquet(path)
     medians = rows.sparkSession.read.parquet(path)
-    weights = [1 / (F.pow(1.4826 * middle(F.abs(F.col(x) - F.col("centre")[i])), 2) + LEAST_VARIANCE[i])
+    weights = [1 / (F.pow(1.4826 * middle(F.abs(F.col(x) - F.col("centre")[i])), 2) + floors[i])
                for i, x in enumerate(STATISTICS)]
     inverse = F.array(*[weights[i] if i == j else F.lit(0.0) for i in range(5) for j in range(5)])
     return rows.join(medians, keys).groupBy(*keys).agg(inverse.alias("inverse")).join(medians, keys)
 
 
-def _estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _estimates(rows: DataFrame, keys: list[str], floors: list[float]) -> DataFrame:
     """Per group: its size, mean and inverse covariance, from sums that combine before the shuffle."""
     pairs = [(i, j) for i in range(5) for j in range(i, 5)]
     sums = rows.groupBy(*keys).agg(
@@ -113,13 +123,20 @@ def _estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
                 matrix = np.zeros((5, 5))
                 for (i, j), v in zip(pairs, spread):
                     matrix[i, j] = matrix[j, i] = v
-                inverses.append(np.linalg.inv(matrix + np.diag(LEAST_VARIANCE)).ravel())
+                inverses.append(np.linalg.inv(matrix + np.diag(floors)).ravel())
             yield frame.assign(inverse=inverses)
 
     schema = ", ".join(f"{k} string" for k in keys) + ", n long, centre array<double>, inverse array<double>"
     return sums.mapInPandas(invert, schema)
 
 
+def _tail(judged: DataFrame) -> float:
+    """How much wider than normal the distances are spread, from their lower half, which junk hardly reaches."""
+    quarter, half = judged.agg(F.percentile_approx("distance", [0.25, 0.5])).first()[0] or (0.0, 0.0)
+    wider = half / quarter / (NORMAL_HALF / NORMAL_QUARTER) if quarter > 0 else 1.0
+    return max(1.0, wider) * max(1.0, half / NORMAL_HALF)
+
+
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """``(doc_id, lang, source, counts, base_failed, distance, kept)`` for every row of ``docs``.
 
@@ -151,7 +168,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
      .write.parquet(f"{path}/rows"))
     rows, keys = spark.read.parquet(f"{path}/rows"), ["group_lang", "group_source"]
     passed = rows.where(~F.col("base_failed"))
-    fit = _start(passed, keys, f"{path}/medians")
+    floors = _floors(passed)
+    fit = _start(passed, keys, floors, f"{path}/medians")
     for step in range(STEPS + 1):
         fit.write.parquet(f"{path}/fit{step}")
         found = spark.read.parquet(f"{path}/fit{step}")
@@ -159,11 +177,12 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         (near.groupBy(*keys).agg(F.percentile_approx("distance", CORE_SHARE).alias("middle"), F.count(F.lit(1)).alias("size"))
          .write.parquet(f"{path}/limits{step}"))
         limits = spark.read.parquet(f"{path}/limits{step}")
-        fit = _estimates(near.join(limits, keys).where(F.col("distance") <= F.col("middle")), keys)
-    # The core's covariance is too small by a factor that the median distance shows (4.35 for five normal statistics).
+        fit = _estimates(near.join(limits, keys).where(F.col("distance") <= F.col("middle")), keys, floors)
+    # The core's covariance is too small by a factor that the median distance shows.
     judged = (rows.join(found, keys, "left").join(limits, keys, "left")
               .withColumn("distance", F.when(F.col("size") >= LEAST_GROUP,
-                                             _distance() / F.greatest(F.col("middle") / 4.35, F.lit(1.0)))))
+                                             _distance() / F.greatest(F.col("middle") / NORMAL_HALF, F.lit(1.0)))))
+    judged = judged.withColumn("distance", F.col("distance") / _tail(judged.where(~F.col("base_failed"))))
     return judged.select("doc_id", "lang", "source", *(c.split()[0] for c in COUNTS.split(", ")), "base_failed", "distance",
                          (~F.col("base_failed") & F.coalesce(F.col("distance") <= MOST_DISTANCE, F.lit(True))).alias("kept"))
 

@@ -47,6 +47,18 @@ def test_copies_of_junk_are_no_core(spark):
     assert kept == set(texts)
 
 
+def test_repeated_lines_alone_reject(spark):
+    """Made-up pages of a few short lines in random order, with words like those of all others."""
+    rng = random.Random(5)
+    texts = {i: "\n".join(" ".join(words(rng, 10)) for _ in range(rng.randrange(8, 16))) for i in range(300)}
+    for i in range(1000, 1003):
+        lines = [" ".join(words(rng, 2)) for _ in range(12)]
+        texts[i] = "\n".join(rng.choice(lines) for _ in range(60))
+    rows = {r.doc_id: r for r in quality_verdicts(frame(spark, texts)).collect()}
+    assert not any(r.base_failed for r in rows.values())
+    assert {i for i, r in rows.items() if not r.kept} == {1000, 1001, 1002}
+
+
 def test_odd_rows(spark):
     """Small groups have no limits of their own, and null keys form groups too."""
     rng = random.Random(3)
