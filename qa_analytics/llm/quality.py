@@ -3,7 +3,9 @@
 Each document has a vector of text statistics.  For each language and source, the
 minimum-covariance-determinant estimate takes mean and covariance from the half of the
 documents that lie closest together, so that bad documents do not widen the
-limits that are to reject them.  Documents far from the mean by Mahalanobis distance go.
+limits that are to reject them.  The fewer documents a group has, the more its estimate is drawn
+towards that of its language, and this one towards that of the corpus.  Documents far from the
+mean by Mahalanobis distance go.
 """
 
 from __future__ import annotations
@@ -26,8 +28,10 @@ LEAST_WORDS, MOST_REPEATED_PERCENT = 20, 30
 CORE_SHARE, STEPS = 0.5, 4
 #: Most that chance adds to a squared distance, so that of many equal documents only a share is in the core.
 TIE = 1e-6
-#: Smaller groups have no reliable covariance: the base rules alone decide there.
-LEAST_GROUP = 50
+#: The wider group counts as this many documents beside a group's own; beside the corpus stand usual variances.
+WIDER_ROWS, USUAL_VARIANCE = 50, (0.8, 0.01, 0.001, 0.002, 0.002)
+#: Stands for all sources, or all languages.
+EVERY = "\x01"
 #: Squared distance beyond which a document is rejected: about one in ten million
 #: of a normal population with five statistics.  Distances are scaled to such a population first.
 MOST_DISTANCE = 40.0
@@ -130,6 +134,31 @@ def _estimates(rows: DataFrame, keys: list[str], floors: list[float]) -> DataFra
     return sums.mapInPandas(invert, schema)
 
 
+def _drawn_together(fits: DataFrame, floors: list[float]) -> DataFrame:
+    """``fits`` of languages with a source, each mixed with that of its language and of the corpus."""
+    def mixed(n: int, centre: np.ndarray, inverse: np.ndarray, middle: float, wider: tuple) -> tuple:
+        # The core's covariance is too small by a factor that the median distance shows.
+        spread = (np.linalg.inv(np.reshape(inverse, (5, 5))) - np.diag(floors)) * max(middle / NORMAL_HALF, 1.0)
+        share = n / (n + WIDER_ROWS)
+        return share * np.array(centre) + (1 - share) * wider[0], share * spread + (1 - share) * wider[1]
+
+    parts = ["size", "centre", "inverse", "middle"]
+    every = fits.where(F.col("group_lang") == EVERY).select(*parts).first()
+    corpus = mixed(*every, (np.array(every["centre"]), np.diag(USUAL_VARIANCE))) if every else None
+
+    def mix_all(batches: Iterator) -> Iterator:
+        for frame in batches:
+            both = [mixed(*own, mixed(*wide, corpus)) for own, wide in zip(
+                frame[parts].itertuples(index=False), frame[[f"wide_{x}" for x in parts]].itertuples(index=False))]
+            yield frame[["group_lang", "group_source"]].assign(
+                centre=[c for c, _ in both], inverse=[np.linalg.inv(s + np.diag(floors)).ravel() for _, s in both])
+
+    languages = (fits.where((F.col("group_source") == EVERY) & (F.col("group_lang") != EVERY))
+                 .select("group_lang", *[F.col(x).alias(f"wide_{x}") for x in parts]))
+    return (fits.where(F.col("group_source") != EVERY).join(languages, "group_lang")
+            .mapInPandas(mix_all, "group_lang string, group_source string, centre array<double>, inverse array<double>"))
+
+
 def _tail(judged: DataFrame) -> float:
     """How much wider than normal the distances are spread, from their lower half, which junk hardly reaches."""
     quarter, half = judged.agg(F.percentile_approx("distance", [0.25, 0.5])).first()[0] or (0.0, 0.0)
@@ -142,7 +171,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id``, ``text`` (null: empty), ``lang`` and ``source``; null languages and
     sources form groups of their own and other columns are ignored.  ``distance``
-    is null in groups below ``LEAST_GROUP``, where the base rules alone decide.
+    is null in groups where no document passes the base rules.
     """
     small_batches(docs.sparkSession)
     spark = docs.sparkSession
@@ -169,6 +198,9 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     rows, keys = spark.read.parquet(f"{path}/rows"), ["group_lang", "group_source"]
     passed = rows.where(~F.col("base_failed"))
     floors = _floors(passed)
+    groups = F.array(*[F.struct(lang.alias("group_lang"), source.alias("group_source")) for lang, source in (
+        (F.col("group_lang"), F.col("group_source")), (F.col("group_lang"), F.lit(EVERY)), (F.lit(EVERY), F.lit(EVERY)))])
+    passed = passed.select(*STATISTICS, "chance", F.inline(groups))
     fit = _start(passed, keys, floors, f"{path}/medians")
     for step in range(STEPS + 1):
         fit.write.parquet(f"{path}/fit{step}")
@@ -178,10 +210,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
          .write.parquet(f"{path}/limits{step}"))
         limits = spark.read.parquet(f"{path}/limits{step}")
         fit = _estimates(near.join(limits, keys).where(F.col("distance") <= F.col("middle")), keys, floors)
-    # The core's covariance is too small by a factor that the median distance shows.
-    judged = (rows.join(found, keys, "left").join(limits, keys, "left")
-              .withColumn("distance", F.when(F.col("size") >= LEAST_GROUP,
-                                             _distance() / F.greatest(F.col("middle") / NORMAL_HALF, F.lit(1.0)))))
+    _drawn_together(found.join(limits, keys), floors).write.parquet(f"{path}/groups")
+    judged = rows.join(spark.read.parquet(f"{path}/groups"), keys, "left").withColumn("distance", _distance())
     judged = judged.withColumn("distance", F.col("distance") / _tail(judged.where(~F.col("base_failed"))))
     return judged.select("doc_id", "lang", "source", *(c.split()[0] for c in COUNTS.split(", ")), "base_failed", "distance",
                          (~F.col("base_failed") & F.coalesce(F.col("distance") <= MOST_DISTANCE, F.lit(True))).alias("kept"))

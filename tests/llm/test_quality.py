@@ -59,8 +59,22 @@ def test_repeated_lines_alone_reject(spark):
     assert {i for i, r in rows.items() if not r.kept} == {1000, 1001, 1002}
 
 
+def test_small_groups_are_judged(spark):
+    """Forty hosts with eight documents each; some of them hold made-up junk, and one holds nothing else."""
+    rng = random.Random(6)
+    rows, junk = [], set()
+    for i in range(320):
+        host = i // 8
+        bad = host == 0 or (host < 12 and i % 8 == 0)
+        text = " ".join(w + "#*$%" * 3 * bad for w in words(rng, rng.randrange(60, 140)))
+        rows.append((i, text, "xa" if host % 4 else "xb", f"h{host}.example", 0))
+        junk |= {i} if bad else set()
+    got = quality_verdicts(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id for r in got if not r.kept} == junk
+
+
 def test_odd_rows(spark):
-    """Small groups have no limits of their own, and null keys form groups too."""
+    """A handful of equal documents is kept, and null keys form groups too."""
     rng = random.Random(3)
     good = " ".join(words(rng, 50))
     rows = [(1, good, None, None, 1), (None, good, "en", "a", 1), (2, None, "en", "a", None), (2, "", None, "a", 0), (3, good, "en", "a", 1)]
