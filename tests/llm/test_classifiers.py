@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from corpus import SCHEMA, frame
 
+from qa_analytics.llm import language_id
 from qa_analytics.llm.language_id import identify_languages
 from qa_analytics.llm.toxicity import document_toxicity, fit_toxicity, score_toxicity
 from qa_analytics.sources.tables import load_table
@@ -38,6 +39,16 @@ def test_languages_by_text_markup_and_host(spark):
     assert {r._host for r in got.values()} == {"mine"}
 
 
+def test_rare_languages_are_known(spark, monkeypatch):
+    """However few rows the model is fitted on, a language that six of 600 rows declare is told apart."""
+    monkeypatch.setattr(language_id, "FIT_ROWS", 20)
+    rng = random.Random(3)
+    rows = [(i, sentence(rng, "xb" if i % 100 == 0 else "xa", 30), "xb" if i % 100 == 0 else "xa", None, 0) for i in range(600)]
+    rows.append((1000, sentence(rng, "xb", 30), None, None, 0))
+    got = {r.doc_id: r.language for r in identify_languages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {i for i, language in got.items() if language == "xb"} == {0, 100, 200, 300, 400, 500, 1000}
+
+
 def test_languages_of_odd_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert identify_languages(none).count() == 0
