@@ -49,6 +49,17 @@ def test_rare_languages_are_known(spark, monkeypatch):
     assert {i for i, language in got.items() if language == "xb"} == {0, 100, 200, 300, 400, 500, 1000}
 
 
+def test_unknown_languages_are_rejected(spark):
+    """Made-up letter junk and a language that no row declares have no name."""
+    rng = random.Random(4)
+    rows = [(i, sentence(rng, "xa" if i % 2 else "xb", 30), "xa" if i % 2 else "xb", None, 0) for i in range(200)]
+    rows += [(1000 + i, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(20)), None, None, 0) for i in range(20)]
+    rows += [(2000, "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw", None, None, 0)]
+    got = identify_languages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id for r in got if r.kept} == set(range(200))
+    assert all(r.language is None for r in got if r.doc_id >= 1000)
+
+
 def test_languages_of_odd_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert identify_languages(none).count() == 0
