@@ -8,7 +8,8 @@ travel as one segment.  An anchor that occurs once in the whole corpus cannot be
 repeat; its text never leaves its task.
 
 The operators search the segments that meet, each in its own way, and return ranges
-of documents; ``with_ranges`` puts these back beside their texts.
+of rows; ``with_ranges`` puts these back beside their texts.  Rows are told apart by the keys of
+``keyed_rows``; their ids only say which of two places is earlier.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from .textarrays import (RangeHash, binary_column, byte_values, find_words, mix,
 
 #: The id that rows without one are filed under.
 NO_ID = -(1 << 63)
-SEGMENT = "anchor long, doc_id long, start long, segment binary"
-RANGE = "doc_id long, start long, end long"
+SEGMENT = "anchor long, doc_id long, row_key long, start long, segment binary"
+RANGE = "row_key long, start long, end long"
 
 
 @dataclass(frozen=True)
@@ -86,14 +87,24 @@ def anchor_runs(values: np.ndarray, first: np.ndarray, unit: Unit) -> Runs:
     return Runs(low[start], start, end - start, doc, grams[at[1:][near]])
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    small_batches(docs.sparkSession)
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
-                       F.col("text").cast("string").alias("text"))
+def _texts(rows: DataFrame) -> DataFrame:
+    small_batches(rows.sparkSession)
+    # An inner join asks for keys that are not null.  With the same filter everywhere, texts are shuffled by key only once.
+    return rows.where(F.col("row_key").isNotNull()).select("row_key", F.coalesce(F.col("row.doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
+                       F.col("row.text").cast("string").alias("text"))
 
 
-def repeated_segments(docs: DataFrame, unit: Unit) -> DataFrame:
-    """The segments of all anchors that occur more than once, as ``SEGMENT`` rows.
+def document_order(table: pa.Table) -> np.ndarray:
+    """For every segment, the rank of its row: by id, then by key."""
+    doc_id, row_key = table.column("doc_id").to_numpy(), table.column("row_key").to_numpy()
+    order = np.lexsort((row_key, doc_id))
+    rank = np.zeros(len(order), np.int64)
+    rank[order[1:]] = np.cumsum(row_key[order[1:]] != row_key[order[:-1]])
+    return rank
+
+
+def repeated_segments(rows: DataFrame, unit: Unit) -> DataFrame:
+    """The segments of all anchors that occur more than once in ``keyed_rows``, as ``SEGMENT`` rows.
 
     Within a batch, only one row of an anchor goes to the shuffle that counts
     it, so an anchor that a third of all documents share stays small there.
@@ -107,11 +118,11 @@ def repeated_segments(docs: DataFrame, unit: Unit) -> DataFrame:
             _, lead, which, count = np.unique(runs.anchor, return_index=True, return_inverse=True, return_counts=True)
             twice = (count > 1)[which] | np.isin(runs.anchor, runs.inner)
             place = runs.start - first[runs.doc]
-            doc_id = batch.column("doc_id").to_numpy()[runs.doc]
-            meet = mix(doc_id.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + place.astype(np.uint64))
+            row_key = batch.column("row_key").to_numpy()[runs.doc]
+            meet = mix(row_key.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + place.astype(np.uint64))
             meet[lead] = runs.anchor[lead]
-            yield pa.RecordBatch.from_arrays([pa.array(meet.view(np.int64)), pa.array(doc_id), pa.array(place.astype(np.int32)),
-                                              pa.array(twice)], names=["meet", "doc_id", "start", "twice"])
+            yield pa.RecordBatch.from_arrays([pa.array(meet.view(np.int64)), pa.array(row_key), pa.array(place.astype(np.int32)),
+                                              pa.array(twice)], names=["meet", "row_key", "start", "twice"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -127,14 +138,15 @@ def repeated_segments(docs: DataFrame, unit: Unit) -> DataFrame:
             low, high = begin[start], end[start + runs.windows[take] + unit.window - 2]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(runs.anchor[take].view(np.int64)), batch.column("doc_id").take(pa.array(doc)),
-                 pa.array(start - first[doc]), binary_column(data[ragged(low, high - low)], high - low)],
-                names=["anchor", "doc_id", "start", "segment"])
+                 batch.column("row_key").take(pa.array(doc)), pa.array(start - first[doc]),
+                 binary_column(data[ragged(low, high - low)], high - low)],
+                names=["anchor", "doc_id", "row_key", "start", "segment"])
 
-    found = _texts(docs).mapInArrow(anchors, "meet long, doc_id long, start int, twice boolean")
+    found = _texts(rows).mapInArrow(anchors, "meet long, row_key long, start int, twice boolean")
     shared = (found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("meet")))
               .where(F.col("twice") | (F.col("n") > 1))
-              .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
-    return _texts(docs).join(shared, "doc_id").mapInArrow(cut, SEGMENT)
+              .groupBy("row_key").agg(F.collect_list("start").alias("starts")))
+    return _texts(rows).join(shared, "row_key").mapInArrow(cut, SEGMENT)
 
 
 def search_segments(segments: DataFrame, search: Callable[[], Callable[[pa.Table], pa.RecordBatch]],
@@ -160,14 +172,14 @@ def search_segments(segments: DataFrame, search: Callable[[], Callable[[pa.Table
         if held:
             yield look(pa.Table.from_batches(held))
 
-    return (segments.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(run, RANGE))
+    return (segments.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "row_key", "start").mapInArrow(run, RANGE))
 
 
-def with_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
-    """``(doc_id, text, starts, ends)`` for every row of ``docs``, with the ranges found in it (or null)."""
-    listed = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    return (_texts(docs).join(listed, "doc_id", "left")
-            .select("doc_id", "text", F.col("ranges.start").alias("starts"), F.col("ranges.end").alias("ends")))
+def with_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``(row_key, doc_id, text, starts, ends)`` for every one of ``keyed_rows``, with the ranges found in it (or null)."""
+    listed = ranges.groupBy("row_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    return (_texts(rows).join(listed, "row_key", "left")
+            .select("row_key", "doc_id", "text", F.col("ranges.start").alias("starts"), F.col("ranges.end").alias("ends")))
 
 
 def covered(starts: pa.Array, ends: pa.Array, first: np.ndarray) -> np.ndarray:
@@ -181,11 +193,11 @@ def covered(starts: pa.Array, ends: pa.Array, first: np.ndarray) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def flagged_ranges(flags: np.ndarray, doc_id: np.ndarray, place: np.ndarray, window: int, edge: np.ndarray) -> pa.RecordBatch:
+def flagged_ranges(flags: np.ndarray, row_key: np.ndarray, place: np.ndarray, window: int, edge: np.ndarray) -> pa.RecordBatch:
     """``RANGE`` rows for runs of flagged windows; ``edge`` marks each segment's first window."""
     begin, finish = flags.copy(), flags.copy()
     begin[1:] &= ~flags[:-1] | edge[1:]
     finish[:-1] &= ~flags[1:] | edge[1:]
     a, b = np.flatnonzero(begin), np.flatnonzero(finish)
-    return pa.RecordBatch.from_arrays([pa.array(doc_id[a]), pa.array(place[a]), pa.array(place[b] + window)],
-                                      names=["doc_id", "start", "end"])
+    return pa.RecordBatch.from_arrays([pa.array(row_key[a]), pa.array(place[a]), pa.array(place[b] + window)],
+                                      names=["row_key", "start", "end"])

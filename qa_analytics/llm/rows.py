@@ -15,5 +15,5 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     """
     path = fresh_dir(docs.sparkSession, "rows")
     (docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*docs.columns).alias("row"))
-     .write.mode("append").parquet(path))
+     .write.mode("append").option("compression", "zstd").parquet(path))
     return docs.sparkSession.read.parquet(path)

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import load_table
-from .repeats import NO_ID, Unit, covered, flagged_ranges, repeated_segments, search_segments, with_ranges
+from .repeats import NO_ID, Unit, covered, document_order, flagged_ranges, repeated_segments, search_segments, with_ranges
+from .rows import keyed_rows
 from .textarrays import RangeHash, find_words, ragged, slices, text_bytes
 
 WINDOW_WORDS, BLOCK_WORDS = 20, 10
@@ -29,12 +30,12 @@ MOST_HITS = 32
 
 
 def _segment_words(table: pa.Table) -> tuple:
-    """Word hashes of all segments, each segment's first word, and each word's document and place."""
+    """Word hashes of all segments, each segment's first word, and each word's segment, row's rank, row and place."""
     table = table.combine_chunks()
     words = find_words(*text_bytes(table.column("segment").chunk(0)))
-    doc_id, start = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
+    order, row_key, start = document_order(table), table.column("row_key").to_numpy(), table.column("start").to_numpy()
     place = start[words.doc] + np.arange(len(words.doc)) - words.first[words.doc]
-    return words.hash, words.first, words.doc, doc_id[words.doc], place
+    return words.hash, words.first, words.doc, order[words.doc], row_key[words.doc], place
 
 
 def _extend(h: np.ndarray, segment: np.ndarray, a: np.ndarray, b: np.ndarray, step: int) -> np.ndarray:
@@ -51,7 +52,7 @@ def _extend(h: np.ndarray, segment: np.ndarray, a: np.ndarray, b: np.ndarray, st
     return reach
 
 
-def block_repeats(h: np.ndarray, segment: np.ndarray, doc_id: np.ndarray, place: np.ndarray) -> tuple:
+def block_repeats(h: np.ndarray, segment: np.ndarray, rank: np.ndarray, place: np.ndarray) -> tuple:
     """Later places of maximal repeats as ``(first word, length)``, and words whose blocks are too frequent for pairs."""
     grams = RangeHash.of(h).grams(BLOCK_WORDS)
     whole = np.flatnonzero(segment[BLOCK_WORDS - 1:] == segment[:len(segment) - BLOCK_WORDS + 1])
@@ -73,9 +74,9 @@ def block_repeats(h: np.ndarray, segment: np.ndarray, doc_id: np.ndarray, place:
     probe, block = probe[other], block[other]
     left, right = _extend(h, segment, probe, block, -1), _extend(h, segment, probe, block, 1)
     size = left + right + 1
-    swap = (doc_id[probe] < doc_id[block]) | ((doc_id[probe] == doc_id[block]) & (place[probe] < place[block]))
+    swap = (rank[probe] < rank[block]) | ((rank[probe] == rank[block]) & (place[probe] < place[block]))
     later = np.where(swap, block, probe) - left
-    same = (doc_id[probe] == doc_id[block]) & (place[probe] == place[block])
+    same = (rank[probe] == rank[block]) & (place[probe] == place[block])
     fine = (size >= WINDOW_WORDS) & ~same
     return later[fine], size[fine], busy
 
@@ -84,8 +85,8 @@ def _search() -> Callable[[pa.Table], pa.RecordBatch]:
     seen: dict = {"anchor": None, "windows": []}
 
     def look(table: pa.Table) -> pa.RecordBatch:
-        h, first, segment, doc_id, place = _segment_words(table)
-        later, size, busy = block_repeats(h, segment, doc_id, place)
+        h, first, segment, rank, row_key, place = _segment_words(table)
+        later, size, busy = block_repeats(h, segment, rank, place)
         change = np.zeros(len(h) + 1, np.int64)
         np.add.at(change, later, 1)
         np.subtract.at(change, later + size, 1)
@@ -99,11 +100,11 @@ def _search() -> Callable[[pa.Table], pa.RecordBatch]:
         windows = RangeHash.of(h).grams(WINDOW_WORDS)
         at = np.flatnonzero((segment[WINDOW_WORDS - 1:] == segment[:len(segment) - WINDOW_WORDS + 1])
                             & wanted[segment[:len(segment) - WINDOW_WORDS + 1]])
-        at = at[np.lexsort((place[at], doc_id[at], windows[at]))]
+        at = at[np.lexsort((place[at], rank[at], windows[at]))]
         key = windows[at]
         head = np.concatenate([[True], key[1:] != key[:-1]])[:len(at)]
         lead = at[np.flatnonzero(head)][np.cumsum(head) - 1] if len(at) else at
-        repeat = (doc_id[at] != doc_id[lead]) | (place[at] != place[lead])
+        repeat = (rank[at] != rank[lead]) | (place[at] != place[lead])
         for old in seen["windows"]:
             repeat |= again[segment[at]] & (old[np.minimum(np.searchsorted(old, key), len(old) - 1)] == key)
         np.add.at(change, at[repeat], 1)
@@ -115,18 +116,18 @@ def _search() -> Callable[[pa.Table], pa.RecordBatch]:
             seen["windows"].append(np.unique(key))
         edge = np.zeros(len(h), bool)
         edge[first[:-1]] = True
-        return flagged_ranges(np.cumsum(change[:-1]) > 0, doc_id, place, 1, edge)
+        return flagged_ranges(np.cumsum(change[:-1]) > 0, row_key, place, 1, edge)
 
     return look
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """``(doc_id, start, end)``: word ranges of ``docs`` covered by windows that occur earlier.
+def repeated_passages(rows: DataFrame) -> DataFrame:
+    """``(row_key, start, end)``: word ranges of ``keyed_rows`` covered by windows that occur earlier.
 
-    Earlier means a smaller ``doc_id``, or the same one and a smaller start.  Rows
-    without an id come first and count as one document, as do rows that share an id.
+    Earlier means a smaller ``doc_id``, or the same row and a smaller start.  Rows without an
+    id come first; among these, and among rows that share an id, the order is that of their keys.
     """
-    return search_segments(repeated_segments(docs, WORDS), _search, SEARCH_BYTES)
+    return search_segments(repeated_segments(rows, WORDS), _search, SEARCH_BYTES)
 
 
 def deduplicated(docs: DataFrame) -> DataFrame:
@@ -157,7 +158,8 @@ def deduplicated(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_words), pa.array(removed),
                                               kept.cast(pa.string())], names=["doc_id", "n_words", "n_removed", "kept_text"])
 
-    kept = with_ranges(docs, repeated_passages(docs)).mapInArrow(
+    rows = keyed_rows(docs.select("doc_id", "text"))
+    kept = with_ranges(rows, repeated_passages(rows)).mapInArrow(
         keep, "doc_id long, n_words long, n_removed long, kept_text string")
     return kept.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
 
@@ -192,14 +194,11 @@ def without_passages(docs: DataFrame) -> DataFrame:
                 pa.array((removed < np.diff(words.first)) | (removed == 0)))
 
     names = docs.columns
-    listed = (repeated_passages(docs.select("doc_id", "text")).groupBy(F.col("doc_id").alias("id"))
-              .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
     given = docs.withColumn("text", F.col("text").cast("string"))
+    keyed = keyed_rows(given)
     # The other columns travel in one struct, whatever their names.
-    rows = given.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text",
-                        F.struct(*[c for c in names if c != "text"]).alias("row"))
-    cleaned = (rows.join(listed, "id", "left")
-               .select("text", "row", F.col("ranges.start").alias("starts"), F.col("ranges.end").alias("ends"))
+    rest = keyed.select("row_key", F.struct(*[F.col("row")[c].alias(c) for c in names if c != "text"]).alias("row"))
+    cleaned = (with_ranges(keyed, repeated_passages(keyed)).join(rest, "row_key")
                .mapInArrow(cut, given.schema))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else cleaned

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import load_table
 from .repeats import NO_ID, Unit, covered, flagged_ranges, repeated_segments, search_segments, with_ranges
+from .rows import keyed_rows
 from .textarrays import binary_column, slices, text_bytes
 
 WINDOW_BYTES = 100
@@ -100,7 +101,7 @@ def _search() -> Callable[[pa.Table], pa.RecordBatch]:
     def shard(table: pa.Table) -> pa.RecordBatch:
         table = table.combine_chunks()
         data, offsets = text_bytes(table.column("segment").chunk(0))
-        doc_id, start, anchor = (table.column(c).to_numpy() for c in ("doc_id", "start", "anchor"))
+        row_key, start, anchor = (table.column(c).to_numpy() for c in ("row_key", "start", "anchor"))
         size = np.diff(offsets)
         first = offsets[:-1] + _MARK * np.arange(len(size))
         text = np.zeros(len(data) + _MARK * len(size), np.uint8)
@@ -123,7 +124,7 @@ def _search() -> Callable[[pa.Table], pa.RecordBatch]:
         first_at = np.minimum.reduceat(at, np.flatnonzero(head)) if len(at) else at
         lead = first_at[group]
         place = start[segment] + inner
-        repeat = (doc_id[segment[at]] != doc_id[segment[lead]]) | (place[at] != place[lead])
+        repeat = (row_key[segment[at]] != row_key[segment[lead]]) | (place[at] != place[lead])
         flags = np.zeros(len(text), bool)
         flags[at[repeat]] = True
 
@@ -143,7 +144,7 @@ def _search() -> Callable[[pa.Table], pa.RecordBatch]:
         if not alone:
             earlier["strings"] = []
         earlier["strings"] = [s for s in earlier["strings"] if len(s)]
-        return flagged_ranges(flags[is_window], doc_id[segment[is_window]], place[is_window], WINDOW_BYTES,
+        return flagged_ranges(flags[is_window], row_key[segment[is_window]], place[is_window], WINDOW_BYTES,
                               inner[is_window] == 0)
 
     def look(table: pa.Table) -> pa.RecordBatch:
@@ -170,13 +171,13 @@ def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.Table.from_batches(parts).combine_chunks().to_batches()[0] if sum(len(p) for p in parts) else parts[0]
 
 
-def repeated_strings(docs: DataFrame) -> DataFrame:
-    """``(doc_id, start, end)``: byte ranges of ``docs`` covered by strings that occur earlier.
+def repeated_strings(rows: DataFrame) -> DataFrame:
+    """``(row_key, start, end)``: byte ranges of ``keyed_rows`` covered by strings that occur earlier.
 
-    Earlier means a smaller ``doc_id``, or the same one and a smaller start.  Rows
-    without an id come first and count as one document, as do rows that share an id.
+    Earlier means a smaller ``doc_id``, or the same row and a smaller start.  Rows without an
+    id come first; among these, and among rows that share an id, the order is that of their keys.
     """
-    return search_segments(repeated_segments(docs, BYTES), _search, SHARD_BYTES)
+    return search_segments(repeated_segments(rows, BYTES), _search, SHARD_BYTES)
 
 
 def deduplicated(docs: DataFrame) -> DataFrame:
@@ -201,7 +202,8 @@ def deduplicated(docs: DataFrame) -> DataFrame:
                  pa.array(spans[offsets[1:]] - spans[offsets[:-1]]), binary_column(data[~gone], np.diff(offsets) - removed)],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    kept = with_ranges(docs, repeated_strings(docs)).mapInArrow(
+    rows = keyed_rows(docs.select("doc_id", "text"))
+    kept = with_ranges(rows, repeated_strings(rows)).mapInArrow(
         keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return kept.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
 

@@ -84,6 +84,23 @@ def test_cut_texts_keep_their_layout(spark):
     assert got == [(i, t, len(t), "mine") for i, t in want]
 
 
+def test_rows_without_an_id_of_their_own(spark):
+    """Only the row that repeats a passage loses it, and of equal rows all but one do."""
+    import random
+
+    rng = random.Random(5)
+    a, b, c, d = (words(rng, 60) for _ in range(4))
+    for i in (None, 7):
+        twice = " ".join([*a[:30], *a[:30]])
+        texts = [(i, twice), (i, " ".join(b)), (i, " ".join(c)), (i, " ".join(c)), (9, " ".join(d))]
+        docs = frame(spark, texts)
+        want = sorted([" ".join(a[:30]), " ".join(b), " ".join(c), " ".join(d)])
+        assert sorted(r.kept_text for r in substring_dedup.deduplicated(docs).collect() if r.kept_text) == want
+        assert sorted(r.text.strip() for r in substring_dedup.without_passages(docs).collect()) == want
+        kept = sorted(bytes(r.kept).decode().strip() for r in suffix_dedup.deduplicated(docs).collect() if r.n_removed < r.n_bytes)
+        assert len(kept) == 4 and {" ".join(b), " ".join(c), " ".join(d)} < set(kept)
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert substring_dedup.deduplicated(none).count() == 0
