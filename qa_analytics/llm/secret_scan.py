@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import fresh_dir
 from ..sources.tables import load_table
 from .textarrays import RangeHash, byte_values, lower_ascii, slices, small_batches, text_bytes
 
@@ -245,7 +246,11 @@ def learn_secrets(docs: DataFrame) -> Field | None:
                 (pa.binary(), pa.binary(), pa.bool_(), pa.binary()))], names=["x", "y", "secret", "draw"])
 
     part = min(1.0, FIT_ROWS / max(docs.count(), 1))
-    found = docs.select("text").sample(part, seed=11).mapInArrow(runs, "x binary, y binary, secret boolean, draw binary")
+    path = fresh_dir(docs.sparkSession, "secrets")
+    # The sample is small, and the driver gets up to FIT_RUNS rows of each partition.
+    (docs.select("text").sample(part, seed=11).mapInArrow(runs, "x binary, y binary, secret boolean, draw binary")
+     .repartition(4, "draw").write.parquet(f"{path}/runs"))
+    found = docs.sparkSession.read.parquet(f"{path}/runs").coalesce(4)
     drawn = [r for held in (True, False) for r in found.where(F.col("secret") == held).orderBy("draw").limit(FIT_RUNS).collect()]
     if not drawn or not drawn[0]["secret"]:
         return None
