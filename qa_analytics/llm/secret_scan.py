@@ -34,7 +34,7 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 #: The model is fitted on about so many documents, cut into runs of ``RUN`` tokens; of the runs
 #: with and without a secret, at most ``FIT_RUNS`` each.  Runs with a token of ``DOUBTFUL`` or more letters
 #: and digits that no pattern finds are left out: it may be a secret under another name.
-FIT_ROWS, RUN, FIT_RUNS, DOUBTFUL = 20_000, 32, 4_000, 16
+FIT_ROWS, RUN, FIT_RUNS, DOUBTFUL = 10_000, 32, 4_000, 16
 ROUNDS, BATCH, STEP, DECAY = 8, 256, 0.05, 1e-4
 
 OUTSIDE, BEGIN, INSIDE = range(3)
