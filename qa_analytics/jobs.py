@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .operators import catalog, checks, closes, comments, estimates, graphs, joins, models, newcomers, rankings
 from .operators import response, revisions, sessions, sites, storage, users, yearly
 from .plans import dump_etl, exports, upsert, warehouse
-from .session import fresh_dir
+from .session import case_sensitive, fresh_dir
 from .sources import dump_xml
 from .sources.tables import DUMP_TABLES, load_table, load_tables
 
@@ -229,6 +229,10 @@ def latest_revisions(spark: SparkSession, base: str) -> DataFrame:
     return revisions.latest_revisions(*_t(spark, base, "post_history", "posts"))
 
 
+def post_versions(spark: SparkSession, base: str) -> DataFrame:
+    return revisions.post_versions(*_t(spark, base, "post_history"))
+
+
 def activity_sessions(spark: SparkSession, base: str) -> DataFrame:
     return sessions.activity_sessions(*_t(spark, base, "posts", "comments"))
 
@@ -294,6 +298,14 @@ def etl_dump(spark: SparkSession, base: str) -> DataFrame:
     return dump_etl.dump_etl(spark, _lines(spark, base), fresh_dir(spark, "etl-dump"))
 
 
+def undeclared_attributes(spark: SparkSession, base: str) -> DataFrame:
+    """Load all sites with every attribute, in a session that keeps names apart that differ in case alone."""
+    lines = _lines(case_sensitive(spark), base)
+    out = fresh_dir(spark, "attributes")
+    dump_etl.undeclared_attributes(lines, f"{out}/sites").write.parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
+
+
 def multi_site_load(spark: SparkSession, base: str) -> DataFrame:
     return dump_etl.multi_site_load(spark, _lines(spark, base), fresh_dir(spark, "sites"))
 
@@ -322,6 +334,14 @@ def warehouse_load(spark: SparkSession, base: str) -> DataFrame:
                                     location=fresh_dir(spark, "warehouse"))
 
 
+def partitioned_load(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.partitioned_load(spark, load_tables(spark, base), "qa_dump_by_year", fresh_dir(spark, "by-year"))
+
+
+def reporting_views(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.reporting_views(spark, load_tables(spark, base), "qa_reporting", fresh_dir(spark, "reporting"))
+
+
 def posts_current_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merge all post snapshots into a keyed table, then replay the same merge."""
     posts = load_table(spark, base, "posts")

@@ -1,8 +1,8 @@
-"""The latest body revision of each post."""
+"""The revisions of posts: the latest body, and every version."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.snapshots import latest_posts
@@ -38,3 +38,29 @@ def latest_revisions(post_history: DataFrame, posts: DataFrame) -> DataFrame:
     j = rev.join(p, rev["PostId"] == p["_pid"], "left")
     same = F.when(F.col("_stored").isNotNull(), F.col("_stored") == F.col("body"))
     return j.select("PostId", "revision_id", "revised_at", "body", same.alias("matches_post"))
+
+
+# History types that set a post's title, body and tags: initial, edited and rolled back.
+VERSIONED = {"title": (1, 4, 7), "body": BODY_REVISION_TYPES, "tags": (3, 6, 9)}
+
+
+def post_versions(post_history: DataFrame) -> DataFrame:
+    """Every version of each post: its title, body and tags, and from when to when they stood so.
+
+    The rows of one revision share a RevisionGUID; a row without one is a revision by itself.  A
+    revision sets some of the texts, the larger Id last if one is set twice, and the others carry over
+    from the version before.  Repeated rows change nothing, since the texts are picked by ``max_by``.
+    """
+    keys = ["site", "PostId"] if "site" in post_history.columns else ["PostId"]
+    kind = F.col("PostHistoryTypeId")
+    rows = post_history.where(kind.isin([t for types in VERSIONED.values() for t in types])
+                              & F.col("PostId").isNotNull() & F.col("Text").isNotNull())
+    alone = F.when(F.col("RevisionGUID").isNull(), F.col("Id")).alias("alone")
+    revisions = rows.groupBy(*keys, "RevisionGUID", alone).agg(
+        F.min("CreationDate").alias("revised_at"), F.min("Id").alias("first_id"),
+        *[F.max_by("Text", F.when(kind.isin(*types), F.col("Id"))).alias(name) for name, types in VERSIONED.items()])
+    order = Window.partitionBy(*keys).orderBy("revised_at", "first_id")
+    return revisions.select(
+        *keys, F.row_number().over(order).alias("version"), "revised_at", F.lead("revised_at").over(order).alias("valid_until"),
+        *[F.last(name, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(name)
+          for name in VERSIONED])

@@ -6,6 +6,7 @@ For every site and each of its eight dump files the job writes
 * a CSV export (header, U+001E between fields), ``<out>/csv/<table>/site=<site>/``
 * a JSON Lines export with explicit nulls, ``<out>/jsonl/<table>/site=<site>/``
 * the quarantine of bad lines,           ``<out>/quarantine/site=<site>/file_name=<file>/``
+* the table's column names and types,    ``<out>/columns/<table>/``
 
 and reports good rows and bad lines per site and table.
 
@@ -24,6 +25,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.checks import schema_report
 from ..session import fresh_dir
 from ..sources import dump_xml
 from ..sources.tables import DUMP_TABLES
@@ -120,8 +122,8 @@ def export_table(rows: DataFrame, out_dir: str, table: str,
 
 
 def load_sites(lines: DataFrame, out_dir: str, tables: Iterable[str] = DUMP_TABLES,
-               formats: Iterable[str] = FORMATS) -> None:
-    """Parse the given dump lines and (re)write the sites they contain.
+               formats: Iterable[str] = FORMATS) -> DataFrame:
+    """Parse the given dump lines and (re)write the sites they contain; return the judged lines.
 
     ``lines`` is ``(site, file_name, line_no, line)``; filter it to the sites
     to load.  Bad lines of the loaded files go to the quarantine.  The site
@@ -134,14 +136,35 @@ def load_sites(lines: DataFrame, out_dir: str, tables: Iterable[str] = DUMP_TABL
     seen = {(r.site, r.file_name, r.status) for r in parsed.select("site", "file_name", "status").distinct().collect()}
     for table in tables:
         file_name = dump_xml.TABLE_FILES[table]
-        extra = dump_xml.extra_attribute_names(parsed, table)
-        export_table(dump_xml.typed_rows(parsed, table, extra), out_dir, table, formats, sites)
+        rows = dump_xml.typed_rows(parsed, table, dump_xml.extra_attribute_columns(parsed, table))
+        export_table(rows, out_dir, table, formats, sites)
+        schema_report(spark, {table: rows}).coalesce(1).write.mode("overwrite").parquet(table_dir(out_dir, "columns", table))
         gone = [f"site={s}" for s in sites if (s, file_name, "row") not in seen]
         for fmt in formats:
             _empty_partitions(spark, table_dir(out_dir, fmt, table), fmt.removesuffix("l"), gone)
         _empty_partitions(spark, quarantine_dir(out_dir), "parquet", [
             f"site={s}/file_name={file_name}" for s in sites if (s, file_name, "bad") not in seen])
     write_quarantine(parsed, out_dir, tables)
+    return parsed
+
+
+def read_columns(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """``(table_name, position, column_name, data_type)`` of a table as it was last loaded."""
+    return spark.read.parquet(table_dir(out_dir, "columns", table)).orderBy("position")
+
+
+def undeclared_attributes(lines: DataFrame, out_dir: str, tables: Iterable[str] = DUMP_TABLES) -> DataFrame:
+    """Load every site in ``lines`` and report the attributes that no schema declares.
+
+    Each becomes a string column of its own name in the stored table and both exports, NULL where
+    a row lacks it.  The result has one row per site, file and attribute: ``rows`` that carry it, and
+    its ``distinct_values``.  Names that differ in case alone only stay apart in a session
+    that tells them apart (``session.case_sensitive``).
+    """
+    tables = tuple(tables)
+    found = dump_xml.undeclared_attributes(load_sites(lines, out_dir, tables), tables)
+    return (found.groupBy("site", "file_name", "attribute")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("value").alias("distinct_values")))
 
 
 def parse_once(lines: DataFrame, tables: Iterable[str] = DUMP_TABLES) -> DataFrame:

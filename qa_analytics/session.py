@@ -45,7 +45,6 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="qa-analytics-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
         return root
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
@@ -59,6 +58,13 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session of the same application for which ``Id`` and ``id`` are different columns."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a reliable, shared target."""
     root = shared_root(spark)
