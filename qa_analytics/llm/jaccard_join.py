@@ -3,9 +3,10 @@
 Two linked documents share at least four fifths of each one's shingles.  The join
 uses that bound three times, and never loses a link:
 
-1. a document with too many shingles that no other document has cannot have a partner;
-2. the rest are ordered from rare to frequent shingles, and partners must share one of the
-   first fifth, so only documents connected that way are brought together;
+1. a text with too many shingles that no other text has cannot have a partner;
+2. the rest are ordered from rare to frequent shingles.  The first one that two partners share is
+   among the first fifth of each, and its place there bounds the size of the partner, so only
+   texts of fitting sizes with such a shingle in common are brought together;
 3. there, each document searches an inverted index for all that reach the required
    overlap (T-occurrence search by DivideSkip): short lists are merged and counted, and only
    what can still reach the overlap is looked up in the long lists, by binary search.
@@ -20,13 +21,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.keys import same_key
 from ..operators.graphs import connected_components
 from ..session import fresh_dir
 from ..sources.tables import load_table
-from .repeats import NO_ID
 from .textarrays import RangeHash, find_words, lower_ascii, mix, slices, small_batches, text_bytes
 
 SHINGLE_WORDS = 5
@@ -39,6 +41,11 @@ FREQUENCY_BITS, FREQUENCY_ROWS = 20, 64
 BLOCK_SHINGLES = 1_000_000
 
 
+def text_key() -> Column:
+    """A hash that stands for the whole text, so that copies count once."""
+    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
 def text_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed shingles of each text, repeats included, and the first one of each text.
 
@@ -59,32 +66,40 @@ def _prefix(size: np.ndarray | int) -> np.ndarray | int:
 
 
 def shingle_sets(docs: DataFrame, path: str) -> DataFrame:
-    """``(doc_id, n_shingles, shingles)``: sorted 64-bit hashes, null where no partner is possible."""
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
-                        F.col("text").cast("string").alias("text"))
+    """``(doc_id, text_key, n_shingles, node, shingles)`` for every row of ``docs``, stored at ``path``.
+
+    ``node`` is the hash of the set of shingles (null if it is empty), so that equal sets are one node.  The
+    shingles are sorted 64-bit hashes, null where no other set can be similar.
+    """
+    texts = docs.select("doc_id", text_key().alias("text_key"), F.col("text").cast("string").alias("text"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             shingles, first = text_shingles(batch.column("text"))
-            doc_id = np.repeat(batch.column("doc_id").to_numpy(), np.diff(first))
+            key = np.repeat(batch.column("text_key").to_numpy(), np.diff(first))
             part = shingles % np.uint64(COUNTED_PART) == 0
-            yield pa.RecordBatch.from_arrays([pa.array(shingles[part].view(np.int64)), pa.array(doc_id[part])],
-                                             names=["shingle", "doc_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(shingles[part].view(np.int64)), pa.array(key[part])],
+                                             names=["shingle", "text_key"])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             shingles, first = text_shingles(batch.column("text"))
             own = batch.column("own").to_numpy()
             sets = [np.unique(shingles[a:b]) for a, b in zip(first[:-1], first[1:])]
+            nodes = [xxhash.xxh64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
             open_sets = [s.tobytes() if len(s) and n < _prefix(len(s)) else None for s, n in zip(sets, own)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array(open_sets, pa.binary())], names=["doc_id", "n_shingles", "shingles"])
-
-    alone = (texts.mapInArrow(counted, "shingle long, doc_id long").groupBy("shingle")
-             .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where(F.col("doc_id") == F.col("last"))
-             .groupBy("doc_id").agg(F.count(F.lit(1)).alias("own")))
-    (texts.join(alone, "doc_id", "left").select("doc_id", "text", F.coalesce("own", F.lit(0)).alias("own"))
-     .mapInArrow(collect, "doc_id long, n_shingles long, shingles binary").write.parquet(path))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array(nodes, pa.int64()), pa.array(open_sets, pa.binary())],
+                names=["doc_id", "text_key", "n_shingles", "node", "shingles"])
+
+    alone = (texts.select("text_key", "text").mapInArrow(counted, "shingle long, text_key long").groupBy("shingle")
+             .agg(F.min("text_key").alias("key"), F.max("text_key").alias("last")).where(F.col("key") == F.col("last"))
+             .groupBy("key").agg(F.count(F.lit(1)).alias("own")))
+    (texts.join(alone, same_key(F.col("text_key"), F.col("key")), "left")
+     .select("doc_id", "text_key", "text", F.coalesce("own", F.lit(0)).alias("own"))
+     .mapInArrow(collect, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, node long, shingles binary")
+     .write.parquet(path))
     return docs.sparkSession.read.parquet(path)
 
 
@@ -123,7 +138,13 @@ def _table_rows(total: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 
 def _candidate_links(sets: DataFrame, frequency: np.ndarray) -> DataFrame:
-    """Edges ``(a, b)`` that connect all documents sharing one of their rarest shingles."""
+    """Edges ``(a, b)`` that connect all documents of fitting sizes with a rare shingle in common.
+
+    A set of ``n`` shingles whose first common one has ``i`` rarer ones before it shares at most ``n - i``
+    with its partner.  That bounds the partner's size from above: the set's reach.  Of the sets with
+    a shingle, sorted by size, neighbours are connected if any smaller set reaches across the gap.  So
+    a shingle adds no more edges than it has sets, and a frequent passage doesn't connect all texts that quote it.
+    """
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "shingles"):
             data, offsets = text_bytes(batch.column("shingles"))
@@ -131,22 +152,35 @@ def _candidate_links(sets: DataFrame, frequency: np.ndarray) -> DataFrame:
             size = np.diff(first)
             doc = np.repeat(np.arange(len(size)), size)
             order = np.lexsort((shingles, frequency[(shingles >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)], doc))
-            order = order[np.arange(len(order)) - first[doc] < _prefix(size)[doc]]
-            doc_id = batch.column("doc_id").to_numpy()
-            token, of = shingles[order], doc[order]
-            # One document of the batch stands for each shingle; the others are tied to it by pairs of
-            # their own, so a shingle adds one row a batch however many documents have it.
-            token, lead, which = np.unique(token, return_index=True, return_inverse=True)
-            pairs = np.unique(np.stack([of[lead][which], of], 1)[of[lead][which] != of], axis=0)
-            tie = mix(doc_id[pairs[:, 0]].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + doc_id[pairs[:, 1]].astype(np.uint64))
+            place = np.arange(len(order)) - first[doc]
+            early = place < _prefix(size)[doc]
+            token, of, place = shingles[order[early]], doc[early], place[early]
+            n = size[of]
+            reach = np.maximum(np.minimum(n * 100 // PERCENT, (n - place) * (100 + PERCENT) // PERCENT - n), n)
+            order = np.lexsort((n, token))
+            token, of, n, reach = token[order], of[order], n[order], reach[order]
+            # Sets of this batch that are connected at a shingle become one row, and are tied to its first set.
+            new = np.append(True, token[1:] != token[:-1])[:len(token)]
+            far = np.maximum.accumulate(reach + (np.cumsum(new) << 40)) & ((1 << 40) - 1)
+            new[1:] |= far[:-1] < n[1:]
+            begin = np.flatnonzero(new)
+            end = np.append(begin[1:], len(new))[:len(begin)] - 1
+            lead = np.repeat(of[begin], end - begin + 1)
+            pairs = np.unique(np.stack([lead, of], 1)[lead != of], axis=0)
+            node = batch.column("doc_id").to_numpy()
+            head, tail = node[pairs[:, 0]], node[pairs[:, 1]]
+            tie = mix(head.view(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + tail.view(np.uint64))
+            zero = np.zeros(2 * len(tie), np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([token, tie, tie]).view(np.int64)),
-                 pa.array(np.concatenate([doc_id[of[lead]], doc_id[pairs[:, 0]], doc_id[pairs[:, 1]]]))],
-                names=["meet", "b"])
+                [pa.array(np.concatenate([token[begin], tie, tie]).view(np.int64)), pa.array(np.concatenate([node[of[begin]], head, tail])),
+                 pa.array(np.concatenate([n[begin], zero])), pa.array(np.concatenate([far[end], zero]))],
+                names=["meet", "b", "low", "high"])
 
-    return (sets.select("doc_id", "shingles").mapInArrow(rare, "meet long, b long")
-            .withColumn("a", F.min("b").over(Window.partitionBy("meet")))
-            .where(F.col("a") != F.col("b")).select("a", "b").distinct())
+    by_size = Window.partitionBy("meet").orderBy("low", "b")
+    reached = F.max("high").over(by_size.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("low")
+    return (sets.select("doc_id", "shingles").mapInArrow(rare, "meet long, b long, low long, high long")
+            .select(F.lag("b").over(by_size).alias("a"), "b", reached.alias("reached"))
+            .where(F.col("reached") & (F.col("a") != F.col("b"))).select("a", "b").distinct())
 
 
 class InvertedIndex:
@@ -277,35 +311,57 @@ def _edges(heads: list[int], tails: list[int]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
-
-    ``component_id`` is the smallest ``doc_id`` that links lead to, the document's own
-    included.  ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A document
-    without words has no shingles and no links.  Rows without an id count as one document
-    that comes first, as do rows that share an id.
-    """
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text_key, n_shingles, component)`` for every row; rows without words have no component."""
     small_batches(docs.sparkSession)
     spark = docs.sparkSession
     path = fresh_dir(spark, "similar")
     rows = shingle_sets(docs, f"{path}/sets")
-    same = Window.partitionBy(F.sha2("shingles", 256))
-    (rows.where(F.col("shingles").isNotNull()).select("doc_id", F.min("doc_id").over(same).alias("lead"))
-     .distinct().write.parquet(f"{path}/copies"))
-    copies = spark.read.parquet(f"{path}/copies")
-    leads = copies.where(F.col("doc_id") == F.col("lead")).select("doc_id")
-    rows.where(F.col("shingles").isNotNull()).join(leads, "doc_id").dropDuplicates(["doc_id"]).write.parquet(f"{path}/open")
+    (rows.where(F.col("shingles").isNotNull()).select(F.col("node").alias("doc_id"), "n_shingles", "shingles")
+     .dropDuplicates(["doc_id"]).write.parquet(f"{path}/open"))
     sets = spark.read.parquet(f"{path}/open")
     _candidate_links(sets, _frequencies(sets)).write.parquet(f"{path}/candidates")
     near = connected_components(spark.read.parquet(f"{path}/candidates"))
     _links(sets, near).write.parquet(f"{path}/links")
-    component = connected_components(spark.read.parquet(f"{path}/links"))
-    found = (copies.join(component, F.col("lead") == F.col("node"), "left")
-             .groupBy("doc_id").agg(F.min(F.coalesce("component", "lead")).alias("component_id")))
-    named = lambda c: F.when(F.col(c) != NO_ID, F.col(c)).alias(c)
-    return (rows.select("doc_id", "n_shingles").join(found, "doc_id", "left")
-            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-            .select(named("doc_id"), "n_shingles", named("component_id")))
+    found = connected_components(spark.read.parquet(f"{path}/links")).select(F.col("node").alias("linked"), F.col("component").alias("found"))
+    return (rows.select("doc_id", "text_key", "n_shingles", "node").join(found, same_key(F.col("node"), F.col("linked")), "left")
+            .select("doc_id", "text_key", "n_shingles", F.coalesce("found", "node").alias("component")))
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
+
+    ``component_id`` is the smallest ``doc_id`` that links lead to, the document's own
+    included.  ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A document
+    without words has no shingles and no links.  Every row is a document of its own, also if others
+    share its id.  One without an id is linked like any other; its ``component_id`` is null if it
+    leads to no id.  An empty table gives no rows.
+    """
+    rows = _grouped(docs)
+    smallest = rows.groupBy(F.col("component").alias("of")).agg(F.min("doc_id").alias("smallest"))
+    return (rows.join(smallest, same_key(F.col("component"), F.col("of")), "left")
+            .select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")))
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """One row of each group of similar ``docs``: the one with the smallest id, or any if none has an id.
+
+    Rows without words are linked to nothing, so all of them stay.
+    """
+    rows = _grouped(docs).where(F.col("component").isNotNull())
+    first = (rows.groupBy("component", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("rows")).groupBy("component")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "rows")).alias("first"))
+             .select(F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"), F.col("first.rows").alias("first_rows")))
+    path = fresh_dir(docs.sparkSession, "first") + "/rows"
+    first.write.parquet(path)
+    first = docs.sparkSession.read.parquet(path)
+    chosen = (docs.withColumn("first_text", text_key())
+              .join(first, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("first_text") == F.col("first_key")), "left")
+              .withColumn("no_words", ~F.coalesce(F.col("text").cast("string"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")))
+    once = chosen.where(F.col("no_words") | (F.col("first_rows") == 1)).select(docs.columns)
+    # Rows that agree in id and text would all be the first of their group.
+    repeated = chosen.where(~F.col("no_words") & (F.col("first_rows") > 1)).dropDuplicates(["doc_id", "first_text"]).select(docs.columns)
+    return once.unionByName(repeated)
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -62,9 +62,41 @@ def test_search_finds_every_similar_set(spark):
         assert sorted(index.search(wanted, np.arange(len(sets)))) == similar
 
 
+def test_rows_without_ids_or_with_shared_ones(spark):
+    """All pairs of rows, with ids that are missing or occur several times."""
+    rng = random.Random(8)
+    rows = [(rng.choice([None, None, 3, 4, 5, i + 10]), t) for i, t in enumerate(near_copies(9).values())]
+    groups = {i: c for i, _, c in brute_force(dict(enumerate(t for _, t in rows)))}
+    ids = {g: min((rows[i][0] for i, c in groups.items() if c == g and rows[i][0] is not None), default=None) for g in groups.values()}
+    docs = frame(spark, rows).selectExpr("*", "1 as component_id", "2 as shingles", "3 as own", "4 as node", "5 as text_key")
+    got = sorted((tuple(r) for r in jaccard_join.similar_documents(docs).collect()), key=str)
+    assert got == sorted(((rows[i][0], len(shingle_set(rows[i][1])), ids[c]) for i, c in groups.items()), key=str)
+    kept = jaccard_join.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    kept = [(r.doc_id, r.text) for r in kept.collect()]
+    wordless = [i for i, (_, t) in enumerate(rows) if not shingle_set(t)]
+    assert len(kept) == len(set(groups.values())) and set(kept) <= set(rows)
+    assert sum(not shingle_set(t) for _, t in kept) == len(wordless)
+
+
 def test_odd_rows(spark):
-    rows = [(None, "a b c d e f"), (None, "x"), (4, "a b c d e f"), (4, "a b c d e f"), (7, None)]
-    docs = frame(spark, rows).selectExpr("*", "1 as component_id", "2 as shingles", "3 as own")
-    got = sorted(((r.doc_id, r.n_shingles, r.component_id) for r in jaccard_join.similar_documents(docs).collect()), key=str)
-    assert got == sorted([(None, 2, None), (None, 1, None), (4, 2, None), (4, 2, None), (7, 0, 7)], key=str)
-    assert jaccard_join.similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+    rows = [(4, "a b c d e f"), (4, "other words of the same id"), (5, "a b c d e f"), (5, "a b c d e f"), (7, None), (None, "x " * 90_000)]
+    got = sorted((tuple(r) for r in jaccard_join.similar_documents(frame(spark, rows)).collect()), key=str)
+    assert got == sorted([(4, 2, 4), (4, 2, 4), (5, 2, 4), (5, 2, 4), (7, 0, 7), (None, 1, None)], key=str)
+    assert sorted(r.doc_id or 0 for r in jaccard_join.one_of_each_group(frame(spark, rows)).collect()) == [0, 4, 4, 7]
+    empty = spark.createDataFrame([], SCHEMA)
+    assert jaccard_join.similar_documents(empty).count() == jaccard_join.one_of_each_group(empty).count() == 0
+
+
+def test_a_shared_passage_does_not_bring_all_texts_together(spark, tmp_path):
+    """Texts of many sizes quote one passage and differ otherwise; candidates stay in small groups."""
+    rng = random.Random(10)
+    passage, texts = words(rng, 12, 10**6), {}
+    for i in range(0, 120, 2):
+        own = words(rng, int(20 * 1.05 ** i), 10**6)
+        texts |= {i: " ".join(own + passage), i + 1: " ".join(own + passage + words(rng, 1, 10**6))}
+    rows = jaccard_join.shingle_sets(frame(spark, texts), str(tmp_path / "sets"))
+    sets = rows.where("shingles is not null").selectExpr("node as doc_id", "n_shingles", "shingles")
+    links = jaccard_join._candidate_links(sets, jaccard_join._frequencies(sets))
+    groups = jaccard_join.connected_components(links).groupBy("component").count().collect()
+    assert len(groups) >= 50 and max(r["count"] for r in groups) < 10
