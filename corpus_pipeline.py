@@ -9,10 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from qa_analytics.llm import jaccard_join, language_id, mixing, packing, substring_dedup
-from qa_analytics.llm.rows import keyed_rows
 from qa_analytics.llm.tokens import tokenizer_path
 from qa_analytics.session import fresh_dir
 from qa_analytics.sources.tables import load_table
@@ -25,13 +23,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: the one with the smallest id, or any if none has an id."""
-    rows = keyed_rows(docs)
-    groups = jaccard_join.similar_documents(rows.select(F.col("row_key").alias("doc_id"), "row.text"))
-    ids = rows.select("row_key", F.col("row.doc_id").alias("id"))
-    first = (groups.join(ids, F.col("doc_id") == F.col("row_key")).groupBy("component_id")
-             .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")).alias("first"))
-             .select(F.col("first.row_key").alias("row_key")))
-    return rows.join(first, "row_key", "left_semi").select("row.*")
+    return jaccard_join.one_of_each_group(docs)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
