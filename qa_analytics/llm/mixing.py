@@ -77,14 +77,17 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, min_entropy:
     empty name.  Whole epochs repeat every document of a source; the rest of its
     budget takes documents in the order of a seeded permutation, block by block,
     until the tokens are used up.  Sorting by ``mix_order`` gives a
-    training order in which sources alternate evenly.  Columns of these two names in
+    training order in which sources alternate evenly.  Rows without an id, or with a shared one, are told
+    apart by their texts; only rows that agree in both are taken or left together.  Columns of these two names in
     ``docs`` are replaced.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
     # The given columns travel in one struct, apart from the plan's, whose names they may share.
-    docs = docs.drop("mix_epoch", "mix_order").select(F.struct("*").alias("row"), "doc_id", "text", "source")
+    docs = (docs.drop("mix_epoch", "mix_order")
+            .select(F.struct("*").alias("row"), "doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), "source"))
     name = F.coalesce(F.col("source").cast("string"), F.lit(""))
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 64 - _HASH_BITS)
+    drawn = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
+    place = F.shiftrightunsigned(drawn, 64 - _HASH_BITS)
     path = fresh_dir(spark, "mix")
     (docs.select(name.alias("mix_source"), place.alias("place"), token_count(F.col("text")).alias("tokens"))
      .write.parquet(f"{path}/rows"))
@@ -109,9 +112,9 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, min_entropy:
     repeats.join(cut, "mix_source", "left").write.parquet(f"{path}/plan")
     plan = spark.read.parquet(f"{path}/plan")
     taken = (F.col("epochs") + F.when(F.col("place") < F.col("cut"), 1).otherwise(0)).cast("int")
-    mixed = (docs.select("row", "doc_id", name.alias("mix_source"), place.alias("place")).join(plan, "mix_source")
+    mixed = (docs.select("row", drawn.alias("drawn"), name.alias("mix_source"), place.alias("place")).join(plan, "mix_source")
              .withColumn("mix_epoch", F.explode(F.sequence(F.lit(1), taken))))
-    spread = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("mix_epoch")), 11) / float(1 << 53)
+    spread = F.shiftrightunsigned(F.xxhash64(F.col("drawn"), F.col("mix_epoch")), 11) / float(1 << 53)
     return (mixed.withColumn("mix_order", (F.col("mix_epoch") - 1 + spread) / F.col("repeats"))
             .select("row.*", "mix_epoch", "mix_order"))
 

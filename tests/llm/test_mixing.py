@@ -62,3 +62,12 @@ def test_odd_rows(spark):
     assert got.columns == [*SCHEMA.replace(",", "").split()[::2], "repeats", "cut", "_place", "mix_epoch", "mix_order"]
     assert [tuple(r)[5:8] for r in got.collect()] == [(1, 2, 3)] * 3
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("with_ids", [True, False])
+def test_budgets_hold_without_ids(spark, with_ids):
+    """The smaller source is used three and a half times, whether or not its rows have ids."""
+    rng = random.Random(4)
+    rows = [(i if with_ids else None, " ".join(words(rng, 20)), "en", "small" if i < 200 else "big", 1) for i in range(900)]
+    used = Counter(r.source for r in mix_sources(spark.createDataFrame(rows, SCHEMA), max_repeats=3.5).collect())
+    assert used["big"] == 700 and used["small"] == pytest.approx(700, abs=3)
