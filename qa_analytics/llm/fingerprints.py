@@ -6,7 +6,7 @@ two.  Paragraphs may therefore be added or taken away by adding or subtracting
 their vectors, and their order does not matter.
 
 The first lanes (64 bits each) tell equal documents from different ones.  The
-other lanes (16 bits each) hold random signs summed over a paragraph's
+other lanes (32 bits each) hold random signs summed over a paragraph's
 three-word windows: the squared difference of two fingerprints there estimates
 how many windows the documents do not share, which gives their likeness.
 """
@@ -25,11 +25,11 @@ from ..sources.tables import load_table
 from .textarrays import RangeHash, byte_values, find_words, mix, slices, small_batches, text_bytes
 
 EQUAL_LANES, LIKE_LANES = 4, 64
-WIDTH = EQUAL_LANES * 8 + LIKE_LANES * 2
+WIDTH = EQUAL_LANES * 8 + LIKE_LANES * 4
 
 
 def paragraph_sums(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The two groups of lanes of each text: (texts, 4) uint64 and (texts, 64) uint16.
+    """The two groups of lanes of each text: (texts, 4) uint64 and (texts, 64) uint32.
 
     Null texts count as empty ones, which are one empty paragraph.
     """
@@ -57,7 +57,7 @@ def paragraph_sums(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         signs = np.unpackbits(units[at:at + n].view(np.uint8).reshape(n, 8), axis=1)
         like[i] = 2 * signs.sum(0, dtype=np.int64) - n
         at += n
-    return equal, like.astype(np.uint16)
+    return equal, like.astype(np.uint32)
 
 
 def fingerprint_texts(texts: list[str | None]) -> list[bytes]:
@@ -70,7 +70,7 @@ def combine(one: bytes, other: bytes, sign: int = 1) -> bytes:
     """The fingerprint after inserting (or, with ``sign`` -1, deleting) the other's paragraphs."""
     cut = EQUAL_LANES * 8
     parts = [(np.frombuffer(one[a:b], kind), np.frombuffer(other[a:b], kind))
-             for a, b, kind in ((0, cut, np.uint64), (cut, None, np.uint16))]
+             for a, b, kind in ((0, cut, np.uint64), (cut, None, np.uint32))]
     return b"".join((x + y if sign > 0 else x - y).tobytes() for x, y in parts)
 
 
@@ -79,9 +79,9 @@ def likeness(one: list[bytes], other: list[bytes]) -> np.ndarray:
     if not one:
         return np.zeros(0)
     cut = EQUAL_LANES * 8
-    a, b = (np.frombuffer(b"".join(x[cut:] for x in side), np.int16).reshape(-1, LIKE_LANES) for side in (one, other))
-    apart = ((a - b).astype(np.float64) ** 2).sum(1)
-    size = (a.astype(np.float64) ** 2).sum(1) + (b.astype(np.float64) ** 2).sum(1)
+    a, b = (np.frombuffer(b"".join(x[cut:] for x in side), np.int32).reshape(-1, LIKE_LANES).astype(np.float64) for side in (one, other))
+    apart = ((a - b) ** 2).sum(1)
+    size = (a ** 2).sum(1) + (b ** 2).sum(1)
     near = np.clip(1 - apart / np.maximum(size, 1), 0, 1)
     return np.where([x == y for x, y in zip(one, other)], 1.0, np.minimum(near, 0.999999))
 

@@ -58,3 +58,10 @@ def test_odd_rows(spark):
     assert edited_fingerprints(spark.createDataFrame([], SCHEMA), 3).count() == 0
     assert [r.edited_sha256 for r in edited_fingerprints(frame(spark, {1: "abcd"}), 3).collect()] \
         == [hashlib.sha256(b"abca").hexdigest()]
+
+
+def test_very_long_texts_stay_alike():
+    same = "word " * 70_000
+    prints = fingerprint_texts([same, same + "other", "quite different words here " * 20_000])
+    near = likeness([prints[0]] * 2, prints[1:])
+    assert near[0] > 0.99 and near[1] < 0.6
