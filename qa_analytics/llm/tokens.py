@@ -35,7 +35,6 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._most_cached = most_cached
         #: Ids of pieces that follow a space.  A full table becomes the old one, from which what recurs moves on.

@@ -20,7 +20,6 @@ def plain_ids(name: str, text: str | None) -> list[int]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -34,7 +33,6 @@ def test_cached_pieces_equal_whole_texts(name):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
