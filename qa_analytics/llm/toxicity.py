@@ -21,7 +21,8 @@ from .textarrays import RangeHash, byte_values, find_words, lower_ascii, mix, sl
 
 #: Most labelled rows that the model is fitted on; a hash of the id picks them.
 FIT_ROWS = 20_000
-#: Terms that the model knows: those that tell the two labels apart best.
+#: Terms that the model knows: first those that tell the two labels apart by themselves, best ones first, then
+#: the most frequent others, which may do so in pairs.
 TERMS = 2048
 #: Labelled rows that must hold a term before it can be one of them.
 LEAST_TERM_ROWS = 4
@@ -30,7 +31,7 @@ LEAST_CONTRAST = 12.0
 PREFIX_BYTES = 4
 FACTORS = 8
 #: Share of a row's terms that each training step leaves out.
-DROPPED = 0.4
+DROPPED = 0.2
 TABLE_BITS = 20
 
 
@@ -86,7 +87,7 @@ class FactorizationMachine:
 
 
 def _train(rows: np.ndarray, terms: np.ndarray, label: np.ndarray, n_terms: int,
-           steps: int = 1500, batch: int = 256, rate: float = 0.02, decay: float = 1e-3) -> tuple:
+           steps: int = 1500, batch: int = 256, rate: float = 0.02, decay: float = 5e-3) -> tuple:
     """Adam on the logistic loss.  ``rows`` and ``terms`` list the known terms of each row."""
     rng = np.random.default_rng(7)
     bias, weights = np.zeros(1), np.zeros(n_terms)
@@ -149,8 +150,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     seen = (rows.select("toxic", F.explode("terms").alias("term")).groupBy("term")
             .agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_TERM_ROWS))
     expected = F.col("n") * F.lit(toxic / max(total, 1))
-    chosen = (seen.withColumn("contrast", F.pow(F.col("bad") - expected, 2) / (expected + 1))
-              .where(F.col("contrast") >= LEAST_CONTRAST).orderBy(F.desc("contrast"), "term").limit(TERMS).select("term"))
+    contrast = F.pow(F.col("bad") - expected, 2) / (expected + 1)
+    chosen = (seen.withColumn("contrast", F.when(contrast >= LEAST_CONTRAST, contrast))
+              .orderBy(F.desc_nulls_last("contrast"), F.desc("n"), "term").limit(TERMS).select("term"))
     terms = np.sort(np.array([r["term"] for r in chosen.collect()], np.int64).view(np.uint64))
     kept = F.array_intersect("terms", F.lit([int(t) for t in terms.view(np.int64)]).cast("array<long>"))
     found = rows.select("doc_id", "toxic", kept.alias("terms")).orderBy("doc_id").collect()
