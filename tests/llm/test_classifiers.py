@@ -107,3 +107,28 @@ def test_empty_texts_have_a_score(spark, text):
     labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
     model = fit_toxicity(docs, labels)
     assert 0 <= score_toxicity(frame(spark, {1: text}), model).first().score <= 1
+
+
+def test_words_that_are_neutral_alone(spark):
+    """The label depends on one of two made-up words without the other, so neither tells anything by itself."""
+    rng = random.Random(12)
+    rows, labels = [], []
+    for i in range(3000):
+        one, two = rng.random() < 0.5, rng.random() < 0.5
+        text = [f"w{rng.randrange(60)}" for _ in range(12)] + ["plonk"] * one + ["zarf"] * two
+        rows.append((i, " ".join(rng.sample(text, len(text))), "en", "s", 0))
+        labels.append((i, int(one != two)))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    model = fit_toxicity(docs, spark.createDataFrame(labels[:2000], "doc_id long, toxic int"))
+    scores = {r.doc_id: r.score for r in score_toxicity(docs, model).collect()}
+    assert sum((scores[i] >= 0.5) == toxic for i, toxic in labels[2000:]) > 950
+
+
+def test_missing_hosts_say_nothing(spark):
+    """Many texts of one language without a host don't sway another one without a host."""
+    rng = random.Random(13)
+    rows = [(i, sentence(rng, "xa" if i % 2 else "xb", 30), "xa" if i % 2 else "xb", None, 0) for i in range(200)]
+    more = [(1000 + i, sentence(rng, "xa", 30), None, None, 0) for i in range(400)]
+    short = (5000, "9a", None, None, 0)
+    language = lambda given: next(r.language for r in identify_languages(spark.createDataFrame(given, SCHEMA)).collect() if r.doc_id == 5000)
+    assert language([*rows, short]) == language([*rows, *more, short])
