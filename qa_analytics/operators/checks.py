@@ -156,19 +156,19 @@ def link_types_summary(post_links: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def duplicate_ids(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: Ids stored more than once, extra rows, and exact copies."""
+    """Per table: Ids stored more than once, extra rows, and exact copies.
+
+    Ids are counted first; only the rows of repeated ones are then compared in full.
+    """
     out = []
     for name, df in tables.items():
-        # Rows of different Ids are never equal, so distinct rows can be
-        # counted within each Id and summed; NULL fields compare equal.
-        whole = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-        per_id = df.groupBy("Id").agg(F.count("*").alias("n"), F.count_distinct(whole).alias("d"))
-        ids = per_id.agg(F.sum("n").alias("rows"), F.count("*").alias("ids"),
-                         count_if(F.col("n") > 1).alias("ids_repeated"),
-                         F.sum("d").alias("distinct_rows"))
-        out.append(ids.select(
-            F.lit(name).alias("table_name"), "ids_repeated",
-            (F.col("rows") - F.col("ids")).cast("bigint").alias("extra_rows"),
+        repeated = df.groupBy("Id").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+        ids = repeated.agg(F.lit(name).alias("table_name"), F.count("*").alias("ids_repeated"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows"))
+        again = df.join(repeated.select(F.col("Id").alias("again")), F.col("Id").eqNullSafe(F.col("again")), "left_semi")
+        whole = again.distinct().agg(F.lit(name).alias("table_name"), F.count("*").alias("distinct_rows"))
+        out.append(ids.join(whole, "table_name").select(
+            "table_name", "ids_repeated",
+            (F.col("rows") - F.col("ids_repeated")).cast("bigint").alias("extra_rows"),
             (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("exact_copies")))
     return reduce(DataFrame.unionByName, out)
 
