@@ -7,6 +7,9 @@ meet when text is shuffled by anchor.  Neighbouring windows mostly share their a
 travel as one segment.  An anchor that occurs once in the whole corpus cannot belong to a
 repeat; its text never leaves its task.
 
+An anchor with very many segments is searched in parts.  Each part finds the repeats within it, and
+passes on the earliest place of each of its windows; these places are then compared across the parts.
+
 The operators search the segments that meet, each in its own way, and return ranges
 of rows; ``with_ranges`` puts these back beside their texts.  Rows are told apart by the keys of
 ``keyed_rows``; their ids only say which of two places is earlier.
@@ -19,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +31,16 @@ from .textarrays import (RangeHash, binary_column, byte_values, find_words, mix,
 
 #: The id that rows without one are filed under.
 NO_ID = -(1 << 63)
-SEGMENT = "anchor long, doc_id long, row_key long, start long, segment binary"
-RANGE = "row_key long, start long, end long"
+#: ``whole`` is the anchor itself where ``anchor`` stands for one part of it, else null.
+SEGMENT = "anchor long, doc_id long, row_key long, start long, segment binary, whole long"
+#: Segments of an anchor that are searched together.
+PART_SEGMENTS = 1 << 14
+#: Either the ranges that one search found, or the earliest place of a window in one part of its anchor.
+FOUND = ("whole long, window long, doc_id long, row_key long, start long, "
+         "ranges array<struct<row_key: long, start: long, end: long>>")
+_FOUND_NAMES = ["whole", "window", "doc_id", "row_key", "start", "ranges"]
+_RANGES = pa.list_(pa.struct([("row_key", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]))
+_SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
 
 @dataclass(frozen=True)
@@ -106,8 +118,8 @@ def document_order(table: pa.Table) -> np.ndarray:
 def repeated_segments(rows: DataFrame, unit: Unit) -> DataFrame:
     """The segments of all anchors that occur more than once in ``keyed_rows``, as ``SEGMENT`` rows.
 
-    Within a batch, only one row of an anchor goes to the shuffle that counts
-    it, so an anchor that a third of all documents share stays small there.
+    Each batch sends one row per anchor to the shuffle that counts them, so an anchor that a third of
+    all documents share stays small there.
     """
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -115,14 +127,18 @@ def repeated_segments(rows: DataFrame, unit: Unit) -> DataFrame:
             runs = anchor_runs(values, first, unit)
             if not len(runs.start):
                 continue
-            _, lead, which, count = np.unique(runs.anchor, return_index=True, return_inverse=True, return_counts=True)
-            twice = (count > 1)[which] | np.isin(runs.anchor, runs.inner)
-            place = runs.start - first[runs.doc]
-            row_key = batch.column("row_key").to_numpy()[runs.doc]
-            meet = mix(row_key.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + place.astype(np.uint64))
-            meet[lead] = runs.anchor[lead]
-            yield pa.RecordBatch.from_arrays([pa.array(meet.view(np.int64)), pa.array(row_key), pa.array(place.astype(np.int32)),
-                                              pa.array(twice)], names=["meet", "row_key", "start", "twice"])
+            order = np.argsort(runs.anchor, kind="stable")
+            anchor = runs.anchor[order]
+            head = np.concatenate([[True], anchor[1:] != anchor[:-1]])
+            more = np.diff(np.append(np.flatnonzero(head), len(order))) - 1
+            place = (runs.start - first[runs.doc]).astype(np.int32)[order]
+            row_key = batch.column("row_key").to_numpy()[runs.doc][order]
+            bounds = pa.array(np.concatenate([[0], np.cumsum(more)]).astype(np.int32))
+            others = [pa.ListArray.from_arrays(bounds, pa.array(x[~head]), mask=pa.array(more == 0)) for x in (row_key, place)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor[head].view(np.int64)), pa.array(row_key[head]), pa.array(place[head]),
+                 pa.array(np.isin(anchor[head], runs.inner)), *others],
+                names=["anchor", "row_key", "start", "twice", "row_keys", "starts"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -136,26 +152,70 @@ def repeated_segments(rows: DataFrame, unit: Unit) -> DataFrame:
                 continue
             start, doc = runs.start[take], runs.doc[take]
             low, high = begin[start], end[start + runs.windows[take] + unit.window - 2]
+            split = batch.column("split")
+            at, many = (x.to_numpy() for x in split.flatten().flatten())
+            parts = np.ones(len(runs.start), np.int64)
+            parts[np.searchsorted(runs.start, np.repeat(first[:-1], split.value_lengths().to_numpy()) + at)] = many
+            parts = parts[take].astype(np.uint64)
+            row_key = batch.column("row_key").to_numpy()[doc]
+            part = mix(row_key.astype(np.uint64) * _SPREAD + (start - first[doc]).astype(np.uint64)) % parts
+            whole = runs.anchor[take]
+            anchor = np.where(parts > 1, mix(whole + part * _SPREAD), whole)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(runs.anchor[take].view(np.int64)), batch.column("doc_id").take(pa.array(doc)),
-                 batch.column("row_key").take(pa.array(doc)), pa.array(start - first[doc]),
-                 binary_column(data[ragged(low, high - low)], high - low)],
-                names=["anchor", "doc_id", "row_key", "start", "segment"])
-
-    found = _texts(rows).mapInArrow(anchors, "meet long, row_key long, start int, twice boolean")
-    shared = (found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("meet")))
+                [pa.array(anchor.view(np.int64)), batch.column("doc_id").take(pa.array(doc)),
+                 pa.array(row_key), pa.array(start - first[doc]), binary_column(data[ragged(low, high - low)], high - low),
+                 pa.array(whole.view(np.int64), mask=parts == 1)],
+                names=["anchor", "doc_id", "row_key", "start", "segment", "whole"])
+
+    found = _texts(rows).mapInArrow(
+        anchors, "anchor long, row_key long, start int, twice boolean, row_keys array<long>, starts array<int>")
+    size = F.coalesce(F.array_size("starts"), F.lit(0)) + 1
+    lead = F.array(F.struct("row_key", "start"))
+    others = F.transform(F.arrays_zip("row_keys", "starts"), lambda x: F.struct(x["row_keys"].alias("row_key"), x["starts"].alias("start")))
+    parts = F.ceil(F.col("n") / PART_SEGMENTS).cast("int").alias("parts")
+    shared = (found.withColumn("n", F.sum(size).over(Window.partitionBy("anchor")))
               .where(F.col("twice") | (F.col("n") > 1))
-              .groupBy("row_key").agg(F.collect_list("start").alias("starts")))
+              .select(parts, F.inline(F.when(F.col("starts").isNull(), lead).otherwise(F.concat(lead, others))))
+              .groupBy("row_key").agg(F.collect_list("start").alias("starts"),
+                                      F.collect_list(F.when(F.col("parts") > 1, F.struct("start", "parts"))).alias("split")))
     return _texts(rows).join(shared, "row_key").mapInArrow(cut, SEGMENT)
 
 
+def _earliest_windows(table: pa.Table, unit: Unit) -> pa.RecordBatch | None:
+    """For anchors searched in parts, the earliest place in ``table`` of each distinct window of a part, as ``FOUND``."""
+    table = table.filter(pc.is_valid(table.column("whole"))).combine_chunks()
+    if not len(table):
+        return None
+    values, first, _, _ = unit.symbols(*text_bytes(table.column("segment").chunk(0)))
+    whole, anchor, doc_id, row_key, start = (table.column(c).to_numpy() for c in ("whole", "anchor", "doc_id", "row_key", "start"))
+    count = np.diff(first) - unit.window + 1
+    at, segment = ragged(first[:-1], count), np.repeat(np.arange(len(count)), count)
+    window = RangeHash.of(values).grams(unit.window)[at]
+    # Segments of a part come earliest first.
+    lead = np.unique(mix(window + anchor[segment].view(np.uint64) * _SPREAD), return_index=True)[1]
+    of = segment[lead]
+    places = [whole[of], window[lead].view(np.int64), doc_id[of], row_key[of], start[of] + at[lead] - first[of]]
+    return pa.RecordBatch.from_arrays([*map(pa.array, places), pa.nulls(len(of), _RANGES)], names=_FOUND_NAMES)
+
+
 def search_segments(segments: DataFrame, search: Callable[[], Callable[[pa.Table], pa.RecordBatch]],
-                    most: int) -> DataFrame:
+                    most: int, unit: Unit) -> DataFrame:
     """Run ``search()`` on tables of about ``most`` bytes that hold whole anchors, earliest rows first.
 
-    An anchor with more text than that comes in several tables, one after another; the
+    An anchor, or part of one, with more text than that comes in several tables, one after another; the
     function that ``search`` returns keeps what it needs between them.
     """
+    def looked(look: Callable[[pa.Table], pa.RecordBatch], table: pa.Table) -> Iterator[pa.RecordBatch]:
+        ranges = look(table)
+        if len(ranges):
+            # One row for all ranges; its first two values only spread such rows over the tasks.
+            key, start = ranges.column(0)[:1], ranges.column(1)[:1].cast(pa.int64())
+            listed = pa.StructArray.from_arrays([c.cast(pa.int64()) for c in ranges.columns], names=["row_key", "start", "end"])
+            yield pa.RecordBatch.from_arrays(
+                [key, start, key, key, start, pa.ListArray.from_arrays(pa.array([0, len(ranges)], pa.int32()), listed)], names=_FOUND_NAMES)
+        if (places := _earliest_windows(table, unit)) is not None:
+            yield places
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         look, held, size = search(), [], 0
         for batch in slices(batches, "segment", most // 4):
@@ -166,13 +226,18 @@ def search_segments(segments: DataFrame, search: Callable[[], Callable[[pa.Table
             table = pa.Table.from_batches(held)
             anchor = table.column("anchor").to_numpy()
             cut = int(np.flatnonzero(anchor == anchor[-1])[0]) or len(anchor)
-            yield look(table.slice(0, cut))
+            yield from looked(look, table.slice(0, cut))
             held = table.slice(cut).to_batches()
             size = sum(b.nbytes for b in held)
         if held:
-            yield look(pa.Table.from_batches(held))
+            yield from looked(look, pa.Table.from_batches(held))
 
-    return (segments.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "row_key", "start").mapInArrow(run, RANGE))
+    found = segments.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "row_key", "start").mapInArrow(run, FOUND)
+    ranges = F.col("ranges").isNotNull()
+    earliest_first = Window.partitionBy(ranges, "whole", "window").orderBy("doc_id", "row_key", "start")
+    own = F.struct("row_key", "start", (F.col("start") + unit.window).alias("end"))
+    return (found.withColumn("place", F.row_number().over(earliest_first)).where(ranges | (F.col("place") > 1))
+            .select(F.inline(F.coalesce("ranges", F.array(own)))))
 
 
 def with_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -194,7 +259,7 @@ def covered(starts: pa.Array, ends: pa.Array, first: np.ndarray) -> np.ndarray:
 
 
 def flagged_ranges(flags: np.ndarray, row_key: np.ndarray, place: np.ndarray, window: int, edge: np.ndarray) -> pa.RecordBatch:
-    """``RANGE`` rows for runs of flagged windows; ``edge`` marks each segment's first window."""
+    """``row_key``, ``start`` and ``end`` for runs of flagged windows; ``edge`` marks each segment's first window."""
     begin, finish = flags.copy(), flags.copy()
     begin[1:] &= ~flags[:-1] | edge[1:]
     finish[:-1] &= ~flags[1:] | edge[1:]

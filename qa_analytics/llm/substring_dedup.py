@@ -127,7 +127,7 @@ def repeated_passages(rows: DataFrame) -> DataFrame:
     Earlier means a smaller ``doc_id``, or the same row and a smaller start.  Rows without an
     id come first; among these, and among rows that share an id, the order is that of their keys.
     """
-    return search_segments(repeated_segments(rows, WORDS), _search, SEARCH_BYTES)
+    return search_segments(repeated_segments(rows, WORDS), _search, SEARCH_BYTES, WORDS)
 
 
 def deduplicated(docs: DataFrame) -> DataFrame:

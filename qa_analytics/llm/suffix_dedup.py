@@ -119,9 +119,13 @@ def _search() -> Callable[[pa.Table], pa.RecordBatch]:
         at, group = array[kept], np.cumsum(fresh)[kept]
         head = np.concatenate([[True], group[1:] != group[:-1]])[:len(at)]
         group = np.cumsum(head) - 1
-        # Equal windows have the same anchor, whose rows come in the order of document and start: the
-        # smallest position is the earliest.
-        first_at = np.minimum.reduceat(at, np.flatnonzero(head)) if len(at) else at
+        # Parts of one anchor may lie side by side, so the earliest of equal windows need not come first here.
+        by_age = np.lexsort((start, row_key, table.column("doc_id").to_numpy()))
+        age = np.empty_like(by_age)
+        age[by_age] = np.arange(len(by_age))
+        oldest = age[segment[at]] << SHARD_BITS | inner[at]
+        oldest = np.minimum.reduceat(oldest, np.flatnonzero(head)) if len(at) else oldest
+        first_at = first[by_age[oldest >> SHARD_BITS]] + (oldest & (1 << SHARD_BITS) - 1)
         lead = first_at[group]
         place = start[segment] + inner
         repeat = (row_key[segment[at]] != row_key[segment[lead]]) | (place[at] != place[lead])
@@ -177,7 +181,7 @@ def repeated_strings(rows: DataFrame) -> DataFrame:
     Earlier means a smaller ``doc_id``, or the same row and a smaller start.  Rows without an
     id come first; among these, and among rows that share an id, the order is that of their keys.
     """
-    return search_segments(repeated_segments(rows, BYTES), _search, SHARD_BYTES)
+    return search_segments(repeated_segments(rows, BYTES), _search, SHARD_BYTES, BYTES)
 
 
 def deduplicated(docs: DataFrame) -> DataFrame:
