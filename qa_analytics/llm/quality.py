@@ -3,7 +3,9 @@
 Each document has a vector of text statistics.  For each language and source, the
 minimum-covariance-determinant estimate takes mean and covariance from the half of the
 documents that lie closest together, so that bad documents do not widen the
-limits that are to reject them.  The fewer documents a group has, the more its estimate is drawn
+limits that are to reject them.  Several starts compete: all documents around their medians, and the half of
+them below or above the median of each statistic, of which one is free of junk that lies to one side.  The start whose
+half has the covariance with the smallest determinant wins.  Documents with equal statistics count once there.  The fewer documents a group has, the more its estimate is drawn
 towards that of its language, and this one towards that of the corpus.  Documents far from the
 mean by Mahalanobis distance go.
 """
@@ -24,8 +26,8 @@ from .textarrays import RangeHash, byte_values, find_words, mix, slices, small_b
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 LEAST_WORDS, MOST_REPEATED_PERCENT = 20, 30
-#: Share of a group that the estimate is taken from, and how often that share is chosen anew.
-CORE_SHARE, STEPS = 0.5, 4
+#: Share of a group that the estimate is taken from, how often that share is chosen anew from every start, and from the best.
+CORE_SHARE, START_STEPS, STEPS = 0.5, 2, 3
 #: Most that chance adds to a squared distance, so that of many equal documents only a share is in the core.
 TIE = 1e-6
 #: The wider group counts as this many documents beside a group's own; beside the corpus stand usual variances.
@@ -102,19 +104,31 @@ def _floors(rows: DataFrame) -> list[float]:
     return [min(most, (n * (own or 0.0) + FLOOR_ROWS * most) / (n + FLOOR_ROWS)) for own, most in zip(spread, MOST_FLOOR)]
 
 
-def _start(rows: DataFrame, keys: list[str], floors: list[float], path: str) -> DataFrame:
-    """Per group: the medians, and the inverse of a covariance that has only the median deviations."""
+def _starts(rows: DataFrame, keys: list[str], floors: list[float], path: str) -> DataFrame:
+    """Per group and ``start``: a centre and an inverse covariance to begin with."""
     middle = lambda x: F.percentile_approx(x, 0.5)
-    rows.groupBy(*keys).agg(F.array(*map(middle, STATISTICS)).alias("centre")).write.parquet(path)
+    rows.groupBy(*keys).agg(F.array(*map(middle, STATISTICS)).alias("medians")).write.parquet(path)
     medians = rows.sparkSession.read.parquet(path)
-    weights = [1 / (F.pow(1.4826 * middle(F.abs(F.col(x) - F.col("centre")[i])), 2) + floors[i])
+    near = rows.join(medians, keys)
+    weights = [1 / (F.pow(1.4826 * middle(F.abs(F.col(x) - F.col("medians")[i])), 2) + floors[i])
                for i, x in enumerate(STATISTICS)]
     inverse = F.array(*[weights[i] if i == j else F.lit(0.0) for i in range(5) for j in range(5)])
-    return rows.join(medians, keys).groupBy(*keys).agg(inverse.alias("inverse")).join(medians, keys)
+    every = near.groupBy(*keys).agg(F.lit("all").alias("start"), F.first("medians").alias("centre"), inverse.alias("inverse"))
+    sides = [F.when(side, F.lit(f"{x} {name}")) for i, x in enumerate(STATISTICS) for name, side in (
+        ("low", F.col(x) <= F.col("medians")[i]), ("high", F.col(x) >= F.col("medians")[i]))]
+    halves = near.select(*keys, *STATISTICS, F.explode(F.array_compact(F.array(*sides))).alias("start"))
+    return every.unionByName(_estimates(halves, [*keys, "start"], floors).drop("n", "volume"))
+
+
+def _measured(rows: DataFrame, fits: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with their distance from each of the estimates that ``fits`` lists for their group."""
+    # Estimates of a group travel in one row, so that rows multiply only after the join.
+    return (rows.join(fits, keys).select(*keys, *STATISTICS, "chance", F.inline("fits"))
+            .withColumn("distance", _distance() + TIE * F.col("chance")))
 
 
 def _estimates(rows: DataFrame, keys: list[str], floors: list[float]) -> DataFrame:
-    """Per group: its size, mean and inverse covariance, from sums that combine before the shuffle."""
+    """Per group: its size, mean, inverse covariance and log determinant, from sums that combine before the shuffle."""
     pairs = [(i, j) for i in range(5) for j in range(i, 5)]
     sums = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.array(*[F.avg(x) for x in STATISTICS]).alias("centre"),
@@ -122,15 +136,16 @@ def _estimates(rows: DataFrame, keys: list[str], floors: list[float]) -> DataFra
 
     def invert(batches: Iterator) -> Iterator:
         for frame in batches:
-            inverses = []
+            inverses, volumes = [], []
             for spread in frame.pop("spread"):
                 matrix = np.zeros((5, 5))
                 for (i, j), v in zip(pairs, spread):
                     matrix[i, j] = matrix[j, i] = v
                 inverses.append(np.linalg.inv(matrix + np.diag(floors)).ravel())
-            yield frame.assign(inverse=inverses)
+                volumes.append(np.linalg.slogdet(matrix + np.diag(floors))[1])
+            yield frame.assign(inverse=inverses, volume=volumes)
 
-    schema = ", ".join(f"{k} string" for k in keys) + ", n long, centre array<double>, inverse array<double>"
+    schema = ", ".join(f"{k} string" for k in keys) + ", n long, centre array<double>, inverse array<double>, volume double"
     return sums.mapInPandas(invert, schema)
 
 
@@ -200,19 +215,25 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     floors = _floors(passed)
     groups = F.array(*[F.struct(lang.alias("group_lang"), source.alias("group_source")) for lang, source in (
         (F.col("group_lang"), F.col("group_source")), (F.col("group_lang"), F.lit(EVERY)), (F.lit(EVERY), F.lit(EVERY)))])
-    passed = passed.select(*STATISTICS, "chance", F.inline(groups))
-    fit = _start(passed, keys, floors, f"{path}/medians")
-    for step in range(STEPS + 1):
-        fit.write.parquet(f"{path}/fit{step}")
-        found = spark.read.parquet(f"{path}/fit{step}")
-        near = passed.join(found, keys).withColumn("distance", _distance() + TIE * F.col("chance"))
-        (near.groupBy(*keys).agg(F.percentile_approx("distance", CORE_SHARE).alias("middle"), F.count(F.lit(1)).alias("size"))
-         .write.parquet(f"{path}/limits{step}"))
-        limits = spark.read.parquet(f"{path}/limits{step}")
-        fit = _estimates(near.join(limits, keys).where(F.col("distance") <= F.col("middle")), keys, floors)
-    _drawn_together(found.join(limits, keys), floors).write.parquet(f"{path}/groups")
+    (passed.select(*STATISTICS, "chance", F.inline(groups)).groupBy(*keys, *STATISTICS).agg(F.min("chance").alias("chance"))
+     .write.parquet(f"{path}/passed"))
+    passed = spark.read.parquet(f"{path}/passed")
+    estimate = F.struct("start", "centre", "inverse")
+    fits = _starts(passed, keys, floors, f"{path}/medians").groupBy(*keys).agg(F.collect_list(estimate).alias("fits"))
+    for step in range(START_STEPS + STEPS):
+        fits.write.parquet(f"{path}/fits{step}")
+        found = spark.read.parquet(f"{path}/fits{step}")
+        limits = (_measured(passed, found, keys).groupBy(*keys, "start")
+                  .agg(F.percentile_approx("distance", CORE_SHARE).alias("middle"), F.count(F.lit(1)).alias("size")))
+        (found.select(*keys, F.inline("fits")).join(limits, [*keys, "start"]).groupBy(*keys)
+         .agg(F.collect_list(F.struct("start", "centre", "inverse", "middle", "size")).alias("fits")).write.parquet(f"{path}/limits{step}"))
+        found = spark.read.parquet(f"{path}/limits{step}")
+        core = _measured(passed, found, keys).where(F.col("distance") <= F.col("middle"))
+        best = F.array(F.min_by(estimate, F.struct("volume", "start"))) if step == START_STEPS - 1 else F.collect_list(estimate)
+        fits = _estimates(core, [*keys, "start"], floors).groupBy(*keys).agg(best.alias("fits"))
+    _drawn_together(found.select(*keys, F.inline("fits")), floors).write.parquet(f"{path}/groups")
     judged = rows.join(spark.read.parquet(f"{path}/groups"), keys, "left").withColumn("distance", _distance())
-    judged = judged.withColumn("distance", F.col("distance") / _tail(judged.where(~F.col("base_failed"))))
+    judged = judged.withColumn("distance", F.col("distance") / _tail(judged.where(~F.col("base_failed")).dropDuplicates([*keys, *STATISTICS])))
     return judged.select("doc_id", "lang", "source", *(c.split()[0] for c in COUNTS.split(", ")), "base_failed", "distance",
                          (~F.col("base_failed") & F.coalesce(F.col("distance") <= MOST_DISTANCE, F.lit(True))).alias("kept"))
 

@@ -47,6 +47,16 @@ def test_copies_of_junk_are_no_core(spark):
     assert kept == set(texts)
 
 
+def test_nearly_half_junk(spark):
+    """45 % of the group are made-up junk texts, all different, or copies of one."""
+    rng = random.Random(7)
+    texts = {i: " ".join(words(rng, rng.randrange(60, 140))) for i in range(220)}
+    different = [" ".join(w + "#*" * rng.randrange(1, 4) for w in words(rng, rng.randrange(60, 140))) for _ in range(180)]
+    for junk in (different, different[:1] * 180):
+        rows = quality_verdicts(frame(spark, {**texts, **dict(enumerate(junk, 1000))})).collect()
+        assert {r.doc_id for r in rows if r.kept} == set(texts)
+
+
 def test_repeated_lines_alone_reject(spark):
     """Made-up pages of a few short lines in random order, with words like those of all others."""
     rng = random.Random(5)
