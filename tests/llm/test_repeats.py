@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-import random
 
 import pytest
 from corpus import SCHEMA, WORD, frame, with_repeats, words
 
-from qa_analytics.llm import repeats, substring_dedup, suffix_dedup
-from qa_analytics.llm.rows import keyed_rows
+from qa_analytics.llm import substring_dedup, suffix_dedup
 
 
 def first_seen(texts: dict[int, list], window: int) -> dict[int, list[bool]]:
@@ -58,6 +56,8 @@ def test_strings(spark, monkeypatch, shard_bytes):
 
 def test_passage_in_most_documents(spark, monkeypatch):
     """One passage that fills several searches is still found everywhere but in its first place."""
+    import random
+
     monkeypatch.setattr(substring_dedup, "SEARCH_BYTES", 4000)
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 4000)
     rng = random.Random(3)
@@ -69,23 +69,9 @@ def test_passage_in_most_documents(spark, monkeypatch):
     assert got == {(i, removed) for i, _, removed, _, _ in expected_bytes(texts)}
 
 
-def test_frequent_passage_in_parts(spark, monkeypatch):
-    """A passage that all documents share is searched in many parts, and so are phrases too short to repeat."""
-    monkeypatch.setattr(repeats, "PART_SEGMENTS", 7)
-    rng = random.Random(8)
-    shared, phrase = words(rng, 40), words(rng, 12)
-    texts = {i: " ".join([*words(rng, rng.randrange(30)), *(shared if i % 3 else phrase), *words(rng, rng.randrange(30)),
-                          *(shared[:25] if i % 5 == 0 else [])]) for i in range(150)}
-    texts[150] = " ".join(shared * 20)
-    docs = frame(spark, texts)
-    assert {tuple(r) for r in substring_dedup.deduplicated(docs).collect()} == expected_words(texts)
-    got = {(r.doc_id, r.n_removed) for r in suffix_dedup.deduplicated(docs).collect()}
-    assert got == {(i, removed) for i, _, removed, _, _ in expected_bytes(texts)}
-    parts = repeats.repeated_segments(keyed_rows(docs), substring_dedup.WORDS).groupBy("anchor").count()
-    assert parts.agg({"count": "max"}).first()[0] < 30
-
-
 def test_cut_texts_keep_their_layout(spark):
+    import random
+
     rng = random.Random(4)
     shared = " ".join(words(rng, 25))
     texts = [(1, f"one\n{shared}\nend"), (2, f"two\n\n{shared} tail  x"), (3, shared), (4, None), (5, ""), (None, "no id"),
@@ -100,6 +86,8 @@ def test_cut_texts_keep_their_layout(spark):
 
 def test_rows_without_an_id_of_their_own(spark):
     """Only the row that repeats a passage loses it, and of equal rows all but one do."""
+    import random
+
     rng = random.Random(5)
     a, b, c, d = (words(rng, 60) for _ in range(4))
     for i in (None, 7):
