@@ -68,7 +68,8 @@ def near_words(words: DataFrame) -> DataFrame:
                     pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64())))], names=["word", "n", "half", "signature", "earlier"])
 
     signed = words.select("word", "n").mapInArrow(sign, "word string, n long, half int, signature long, earlier array<long>")
-    a, b = signed.alias("a"), signed.alias("b")
+    # A word has up to 24 signatures, which Spark's estimate of the table's size does not know of; it would broadcast them.
+    a, b = signed.alias("a"), signed.hint("merge").alias("b")
     shorter = F.least(F.length("a.word"), F.length("b.word"))
     pairs = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.word") < F.col("b.word"))
                    & (F.col("a.half") == F.floor(shorter / 2)) & (F.col("b.half") == F.col("a.half"))

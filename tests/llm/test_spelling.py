@@ -60,3 +60,13 @@ def test_words_of_texts(spark):
 
 def test_no_words(spark):
     assert spelling.spelling_forms(spelling.text_words(frame(spark, {1: None, 2: "to be"}))).count() == 0
+
+
+def test_signatures_are_not_broadcast(spark, tmp_path, capsys):
+    # The stored words are small, their signatures many times larger.
+    rows = spark.createDataFrame([("letter", 3), ("latter", 9)], "word string, n long")
+    rows.write.parquet(str(tmp_path / "words"))
+    near = spelling.near_words(spark.read.parquet(str(tmp_path / "words")))
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {tuple(r) for r in near.collect()} == {("letter", 3, "latter", 9), ("latter", 9, "letter", 3)}
