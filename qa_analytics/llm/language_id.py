@@ -29,8 +29,6 @@ from ..session import fresh_dir
 from ..sources.tables import load_table
 from .textarrays import lower_ascii, slices, small_batches, text_bytes
 
-#: About how many rows of each declared language the text model is fitted on, where there are more.
-FIT_ROWS = 5_000
 #: Rows of the whole table that must declare a language for it to be told apart at all.
 LEAST_ROWS = 5
 #: How often a declared language is right, and a country suffix names the language.
@@ -71,48 +69,44 @@ def fit_text_model(docs: DataFrame, declared: Column) -> tuple[list[str], np.nda
     Usual are three figures: the mean log probability of a text's triples, each in its likeliest language,
     its variance between texts, and the variance that a text of one triple has besides.
 
-    Fitted on about ``FIT_ROWS`` rows of each declared language at most, spread over
-    the whole table by a hash of key and text.
+    Fitted on all rows that declare a language.
     """
-    labelled = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text"), declared.alias("declared"))
+    labelled = docs.select(F.col("text").cast("string").alias("text"), declared.alias("declared"))
     sizes = labelled.where(F.col("declared").isNotNull()).groupBy("declared").count().where(F.col("count") >= LEAST_ROWS)
-    every = {r["declared"]: -(-r["count"] // FIT_ROWS) for r in sizes.orderBy(F.desc("count"), "declared").collect()}
-    names = list(every)
+    names = [r["declared"] for r in sizes.orderBy(F.desc("count"), "declared").collect()]
     if not names:
         return ["und"], np.full((1 << _BITS, 1), -_BITS * np.log(2), np.float32), (-np.inf, 1.0, 1.0)
-    step = F.try_element_at(F.create_map(*[F.lit(x) for pair in every.items() for x in pair]), F.col("declared"))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), step) == 0)
+    known, column = labelled.where(F.col("declared").isin(names)), {n: i for i, n in enumerate(names)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str, np.ndarray] = {}
+        sums: dict[int, np.ndarray] = {}
         for batch in slices(batches, "text"):
             code, n, _ = _triples(batch.column("text"))
-            declared = np.array(batch.column("declared").to_pylist(), object)
-            of = np.repeat(declared, n)
-            for name in set(declared):
-                have = sums.setdefault(name, np.zeros(1 << _BITS, np.int64))
-                have += np.bincount(code[of == name], minlength=1 << _BITS)
-        for name, have in sums.items():
+            language = np.array([column[x] for x in batch.column("declared").to_pylist()], np.int32)
+            of = np.repeat(language, n)
+            for i in np.unique(language).tolist():
+                have = sums.setdefault(i, np.zeros(1 << _BITS, np.int64))
+                have += np.bincount(code[of == i], minlength=1 << _BITS)
+        for i, have in sums.items():
             at = np.flatnonzero(have)
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at.astype(np.int32)),
-                                              pa.array(have[at])], names=["name", "code", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), i, np.int32)), pa.array(at.astype(np.int32)),
+                                              pa.array(have[at])], names=["language", "code", "n"])
 
-    found = (sample.select("text", "declared").mapInArrow(count, "name string, code int, n long")
-             .groupBy("name", "code").agg(F.sum("n").alias("n")))
+    found = (known.mapInArrow(count, "language int, code int, n long")
+             .groupBy("language", "code").agg(F.sum("n").alias("n")))
     counts, kept = np.full((1 << _BITS, len(names)), 0.1), found.toPandas()
-    column = {n: i for i, n in enumerate(names)}
-    counts[kept["code"].to_numpy(np.int64), kept["name"].map(column).to_numpy(np.int64)] += kept["n"].to_numpy(np.int64)
+    counts[kept["code"].to_numpy(np.int64), kept["language"].to_numpy(np.int64)] += kept["n"].to_numpy(np.int64)
     chances = counts / counts.sum(axis=0)
     model = np.log(chances)
     best = model.max(axis=1, keepdims=True)
     within = float((chances * (best - (chances * best).sum(axis=0)) ** 2).sum(axis=0).mean() / TRIPLE_WEIGHT)
-    low, middle, high = _mean_quartiles(sample, counts, model, column) or (-np.inf,) * 3
+    low, middle, high = _mean_quartiles(known, counts, model, column) or (-np.inf,) * 3
     between = ((high - low) / 1.349) ** 2 if np.isfinite(middle) else 1.0
     return names, model.astype(np.float32), (middle, between, within)
 
 
-def _mean_quartiles(sample: DataFrame, counts: np.ndarray, model: np.ndarray, column: dict[str, int]) -> list[float] | None:
-    """Quartiles of the mean log probability of the sample's texts, each left out of the counts of its language."""
+def _mean_quartiles(known: DataFrame, counts: np.ndarray, model: np.ndarray, column: dict[str, int]) -> list[float] | None:
+    """Quartiles of the mean log probability of the texts of ``known``, each left out of the counts of its language."""
     totals = counts.sum(axis=0)
     others = np.stack([np.delete(model, i, axis=1).max(axis=1, initial=-np.inf) for i in range(len(totals))], axis=1).astype(np.float32)
     counts = counts.astype(np.float32)
@@ -129,7 +123,7 @@ def _mean_quartiles(sample: DataFrame, counts: np.ndarray, model: np.ndarray, co
             mean = np.bincount(doc[plain], score[plain], len(n)) / np.maximum(size, 1)
             yield pa.RecordBatch.from_arrays([pa.array(mean[size > 0])], names=["mean"])
 
-    return (sample.select("text", "declared").mapInArrow(means, "mean double")
+    return (known.mapInArrow(means, "mean double")
             .agg(F.percentile_approx("mean", [0.25, 0.5, 0.75])).first()[0])
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import SCHEMA, frame
+from pyspark.sql import functions as F
 
 from qa_analytics.llm import language_id
 from qa_analytics.llm.language_id import identify_languages
@@ -39,9 +41,18 @@ def test_languages_by_text_markup_and_host(spark):
     assert {r._host for r in got.values()} == {"mine"}
 
 
-def test_rare_languages_are_known(spark, monkeypatch):
-    """However few rows the model is fitted on, a language that six of 600 rows declare is told apart."""
-    monkeypatch.setattr(language_id, "FIT_ROWS", 20)
+def test_every_declared_text_counts(spark):
+    """Twelve of 11,012 rows hold a made-up word of their own, and the model knows the letters of each."""
+    odd = [f"{a}{b}{a}" for a in "qxyz" for b in "jvw"]
+    texts = ["kamin"] * 11_000 + odd
+    names, model, _ = language_id.fit_text_model(frame(spark, list(enumerate(texts))), F.lit("xa"))
+    codes, _, _ = language_id._triples(pa.array(odd))
+    assert names == ["xa"] and len(codes) == 12
+    assert (model[codes, 0] > model.min() + 1).all()
+
+
+def test_rare_languages_are_known(spark):
+    """A language that six of 600 rows declare is told apart."""
     rng = random.Random(3)
     rows = [(i, sentence(rng, "xb" if i % 100 == 0 else "xa", 30), "xb" if i % 100 == 0 else "xa", None, 0) for i in range(600)]
     rows.append((1000, sentence(rng, "xb", 30), None, None, 0))
