@@ -119,6 +119,19 @@ def asker_answerer_edges(posts: DataFrame) -> DataFrame:
             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight")))
 
 
+def _next_ranks(shares: DataFrame, ranks: DataFrame, damping: float, base: float) -> DataFrame:
+    """``ranks (node, dangling, rank)`` one step on, with the rank before it as ``_old``.
+
+    Both joins merge shuffled sides: broadcasts would send every node through the driver in every step.
+    """
+    inflow = (shares.join(ranks.select(F.col("node").alias("src"), "rank").hint("merge"), "src")
+              .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("share")).alias("_in")))
+    return (ranks.join(inflow.hint("merge"), "node", "left")
+            .select("node", "dangling",
+                    (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"),
+                    F.col("rank").alias("_old")))
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              max_iter: int = 1000) -> DataFrame:
     """Weighted PageRank ``(node, rank)`` over ``(src, dst, weight)`` edges.
@@ -151,14 +164,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
-        inflow = (shares.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                  .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("_in")))
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        nxt = (ranks.join(inflow.withColumnRenamed("dst", "node"), "node", "left")
-               .select("node", "dangling",
-                       (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"),
-                       F.col("rank").alias("_old"))
-               .checkpoint())
+        nxt = _next_ranks(shares, ranks, damping, base).checkpoint()
         change, dangling_mass = nxt.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()

@@ -68,3 +68,12 @@ def test_pagerank_dangling_and_weights(spark):
     want = _pagerank_brute({(1, 2): 3, (2, 1): 1, (1, 3): 1, (4, 3): 2})
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-9
+
+
+def test_pagerank_steps_send_no_ranks_to_the_driver(spark, capsys):
+    shares = spark.createDataFrame([(1, 2, 1.0), (2, 1, 0.5), (2, 3, 0.5)], "src long, dst long, share double")
+    ranks = spark.createDataFrame([(1, False, 0.5), (2, False, 0.25), (3, True, 0.25)], "node long, dangling boolean, rank double")
+    step = graphs._next_ranks(shares, ranks, 0.5, 0.25)
+    assert {r.node: r.rank for r in step.collect()} == {1: 0.3125, 2: 0.5, 3: 0.3125}
+    step.explain()  # the plan that ran, with joins chosen by measured sizes
+    assert "Broadcast" not in capsys.readouterr().out
