@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,13 +156,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
               .orderBy(F.desc_nulls_last("contrast"), F.desc("n"), "term").limit(TERMS).select("term"))
     terms = np.sort(np.array([r["term"] for r in chosen.collect()], np.int64).view(np.uint64))
     kept = F.array_intersect("terms", F.lit([int(t) for t in terms.view(np.int64)]).cast("array<long>"))
-    found = rows.select("doc_id", "toxic", kept.alias("terms")).orderBy("doc_id").collect()
+    found = rows.select("doc_id", "toxic", kept.alias("terms")).orderBy("doc_id").toArrow()
     rows.unpersist()
-    at = np.repeat(np.arange(len(found)), [len(r["terms"]) for r in found])
-    index = np.searchsorted(terms, np.array([t for r in found for t in r["terms"]], np.int64).view(np.uint64))
+    at = np.repeat(np.arange(found.num_rows), pc.list_value_length(found["terms"]).to_numpy())
+    index = np.searchsorted(terms, pc.list_flatten(found["terms"]).to_numpy().view(np.uint64))
     if not toxic or not len(terms):
         return FactorizationMachine(terms, -5.0, np.zeros(len(terms)), np.zeros((len(terms), FACTORS)))
-    label = np.array([r["toxic"] for r in found])
+    label = found["toxic"].to_numpy()
     return FactorizationMachine(terms, *_train(at, index, label, len(terms)))
 
 

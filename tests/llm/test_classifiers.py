@@ -143,3 +143,13 @@ def test_missing_hosts_say_nothing(spark):
     short = (5000, "9a", None, None, 0)
     language = lambda given: next(r.language for r in identify_languages(spark.createDataFrame(given, SCHEMA)).collect() if r.doc_id == 5000)
     assert language([*rows, short]) == language([*rows, *more, short])
+
+
+def test_terms_of_fitting_rows_are_no_python_objects(spark, monkeypatch):
+    """The terms of all fitting rows would take the driver many times their size as lists of Python numbers."""
+    docs = frame(spark, {i: "bad one" if i % 2 else "fine" for i in range(60)})
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    collected, collect = [], type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda self: collected.append(self.columns) or collect(self))
+    model = fit_toxicity(docs, labels)
+    assert len(model.terms) and not any("terms" in columns for columns in collected)
