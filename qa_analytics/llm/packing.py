@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import load_table
 from .textarrays import binary_column, ragged, slices, small_batches
-from .tokens import END_ID, PieceEncoder, tokenizer_path
+from .tokens import END_ID, piece_encoder, tokenizer_path
 
 SEQUENCE_TOKENS = 2048
 #: Ids that one task holds before it packs them: about five hundred sequences, so that few stay part-filled.
@@ -120,7 +120,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_T
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() << 36
-        doc_ids, ids, held, coder = [], [], 0, PieceEncoder(tokenizer)
+        doc_ids, ids, held, coder = [], [], 0, piece_encoder(tokenizer)
         for batch in slices(batches, "text"):
             doc_ids += batch.column("doc_id").to_pylist()
             new = [x + end for x in coder.encode(batch.column("text").to_pylist())]

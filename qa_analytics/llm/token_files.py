@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..session import fresh_dir
 from ..sources.tables import load_table
 from .textarrays import slices, small_batches
-from .tokens import END_ID, PieceEncoder, tokenizer_path
+from .tokens import END_ID, piece_encoder, tokenizer_path
 
 #: Ids in a block, give or take one batch of documents.
 BLOCK_TOKENS = 2_000_000
@@ -140,7 +140,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, block_tokens:
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], names=list(row))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc_ids, ids, held, number, coder = [], [], 0, 0, PieceEncoder(tokenizer)
+        doc_ids, ids, held, number, coder = [], [], 0, 0, piece_encoder(tokenizer)
         for batch in slices(batches, "text"):
             new = [x + end for x in coder.encode(batch.column("text").to_pylist())]
             doc_ids += batch.column("doc_id").to_pylist()

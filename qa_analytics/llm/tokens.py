@@ -2,24 +2,46 @@
 
 Both supported vocabularies end a piece of text before every single space, so
 the ids of a text are the ids of its space-separated pieces, one after another.
-Words repeat far more often than texts, so each task encodes a piece once
-and copies its ids afterwards.
+Words repeat far more often than texts, so a piece is encoded once
+and its ids are copied afterwards.
+
+A new piece of common characters is split into words as the tokenizer splits it, and
+its words go straight to the tokenizer's model.  That spares the tokenizer's own record of
+where each character came from, which takes longer than finding the ids.
 """
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
+import struct
 from collections.abc import Sequence
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+
+from .textarrays import ragged
 
 END_ID = 1
 #: Blanks that one token may span: such a text is cut only between two solid characters.
-_BLANK_RUN = re.compile(r" \s|\s $| $")
+_BLANK_RUN = re.compile(r" (?:\s|$)")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: One token of its own wherever blanks surround it.
 _MARK = "^"
+#: Letters whose lower case is one character, whatever surrounds them.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-žЀ-џ"
+#: Pieces of these characters hold neither special tokens nor blanks other than line ends.
+COMMON = re.compile(rf"[\n!-;=-~{_LETTERS}]*")
+_ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
+#: How the byte-level vocabulary splits such a piece, and how the lower-case one does.
+_WORDS = re.compile(rf"{_ENDINGS}| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+")
+_LOWER_WORDS = re.compile(rf"{_ENDINGS}|[{_LETTERS}]+|[0-9]|[^\s{_LETTERS}0-9]+")
+#: The models know each byte as a visible character: itself, or the next one from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_NAMES = "".join(chr(b if b in _VISIBLE else 0x100 + sum(x not in _VISIBLE for x in range(b))) for b in range(256))
 
 
 def tokenizer_path(name: str) -> str:
@@ -30,24 +52,45 @@ def tokenizer_path(name: str) -> str:
 class PieceEncoder:
     """Encodes texts as little-endian 32-bit ids, as the tokenizer itself would."""
 
-    def __init__(self, path: str, most_cached: int = 100_000):
+    def __init__(self, path: str, most_cached: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._model_tokens = self._tokenizer.model.tokenize
+        self._lowers = self._tokenizer.normalizer is not None
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._most_cached = most_cached
-        #: Ids of pieces that follow a space.  A full table becomes the old one, from which what recurs moves on.
+        #: Ids of pieces that follow a space, and of the words in them.
         self._known: dict[str, bytes] = {}
-        self._old: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
         self._mark = np.frombuffer(self._ids([f" {_MARK}"])[0], "<u4")[0]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces, thousands in one text: a mark after each shows where its ids end."""
+    def _word_ids(self, word: str) -> bytes:
+        found = self._model_tokens(codecs.charmap_decode(word.encode(), "strict", _BYTE_NAMES)[0])
+        ids = self._words[word] = struct.pack(f"<{len(found)}I", *[t.id for t in found])
+        return ids
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces."""
+        known, word, new_word, others = self._known, self._words.get, self._word_ids, []
+        split, lowers = (_LOWER_WORDS if self._lowers else _WORDS).findall, self._lowers
+        for piece in pieces:
+            text = piece.lower() if lowers else f" {piece}"
+            if piece.isascii() and piece.isalpha():
+                known[piece] = word(text) or new_word(text)
+            elif COMMON.fullmatch(piece):
+                known[piece] = b"".join([word(w) or new_word(w) for w in split(text)])
+            else:
+                others.append(piece)
+        self._learn_others(others)
+
+    def _learn_others(self, pieces: list[str]) -> None:
+        """Encode pieces of any characters, thousands in one text: a mark after each shows where its ids end."""
         alone = [p for p in pieces if _MARK in p]
         self._known.update(zip(alone, self._ids([f" {p}" for p in alone])))
         others = [p for p in pieces if _MARK not in p]
@@ -62,11 +105,28 @@ class PieceEncoder:
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text (null: none)."""
         if len(self._known) > self._most_cached:
-            self._known, self._old = {}, self._known
+            self._known.clear()
+        if len(self._words) > self._most_cached:
+            self._words.clear()
         split = [(_LONE_SPACE.split(t) if _BLANK_RUN.search(t) else t.split(" ")) if t else [""] for t in texts]
         heads = self._ids([s[0] for s in split])
-        missing = set().union(*(s[1:] for s in split)) - self._known.keys()
-        again = missing & self._old.keys()
-        self._known.update(zip(again, map(self._old.__getitem__, again)))
-        self._learn(missing - again)
-        return [head + b"".join(map(self._known.__getitem__, s[1:])) for head, s in zip(heads, split)]
+        pieces = pa.array(chain.from_iterable(s[1:] for s in split), pa.large_string()).dictionary_encode()
+        different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self._known.get, different))
+        if new := [i for i, x in enumerate(ids) if x is None]:
+            self._learn([different[i] for i in new])
+            for i in new:
+                ids[i] = self._known[different[i]]
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        which = pieces.indices.to_numpy()
+        length = size[which]
+        data = np.frombuffer(b"".join(ids), "<u4")[ragged((np.cumsum(size) - size)[which], length)].tobytes()
+        last = np.cumsum([len(s) - 1 for s in split], dtype=np.int64)
+        end = (4 * np.append(0, np.cumsum(length))[last]).tolist()
+        return [head + data[a:b] for head, a, b in zip(heads, [0, *end], end)]
+
+
+@lru_cache(1)
+def piece_encoder(path: str) -> PieceEncoder:
+    """The encoder of this Python worker, which keeps what earlier tasks have learnt."""
+    return PieceEncoder(path)

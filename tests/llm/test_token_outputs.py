@@ -4,23 +4,28 @@ from __future__ import annotations
 
 import os
 import random
+from functools import lru_cache
 
 import numpy as np
 import pytest
 from corpus import SCHEMA, frame, with_repeats
 
-from qa_analytics.llm import packing, token_files
-from qa_analytics.llm.tokens import END_ID, PieceEncoder, tokenizer_path
+from qa_analytics.llm import packing, token_files, tokens
+from qa_analytics.llm.tokens import END_ID, PieceEncoder, piece_encoder, tokenizer_path
 
 ODD = {900: None, 901: "", 902: " ", 903: "  a  b \n\n c ", 904: "tab\tand\r\nbreak .", 905: "Ünï 中文 <|endoftext|> a,b. c,",
        906: "it's, .. , x,\ny.\nz ", 907: "9.5, 1,000.00", 908: "a b   c", 909: "\n", 910: "end \n", 911: "</w> x</w>"}
 
 
-def plain_ids(name: str, text: str | None) -> list[int]:
+@lru_cache
+def plain_tokenizer(name: str):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def plain_ids(name: str, text: str | None) -> list[int]:
+    return plain_tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -36,6 +41,26 @@ def test_cached_pieces_equal_whole_texts(name):
     assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_common_words_go_straight_to_the_model(name, monkeypatch):
+    """The ids are the tokenizer's own for every letter, ending and line end that may take the short way."""
+    rng = random.Random(5)
+    letters = [chr(c) for c in range(0x21, 0x460) if chr(c).isalpha() and tokens.COMMON.fullmatch(chr(c))]
+    assert len(letters) > 300
+    marks = ["'s", "'T", "'re", "'LL", "'", "\n", "\n\n", "7", "42", ".", ",", "?!", "_", "-", *letters[:52]]
+    texts = [" ".join(f"a{x}b {x}" for x in letters)]
+    texts += ["x " + " ".join("w" + "".join(rng.choices(marks, k=rng.randrange(9))) + "." for _ in range(50)) for _ in range(200)]
+    coder, others = PieceEncoder(tokenizer_path(name)), []
+    monkeypatch.setattr(coder, "_learn_others", others.extend)
+    assert [np.frombuffer(x, "<u4").tolist() for x in coder.encode(texts)] == [plain_ids(name, t) for t in texts]
+    assert not others
+
+
+def test_a_worker_keeps_its_encoder():
+    path = tokenizer_path("byte_bpe_50k.json")
+    assert piece_encoder(path) is piece_encoder(path)
+
+
 @pytest.mark.parametrize("capacity", [16, 2048])
 def test_packing_is_a_partition_of_all_ids(spark, capacity):
     texts = {**with_repeats(1), **ODD}
