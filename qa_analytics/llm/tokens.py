@@ -1,13 +1,12 @@
 """Token ids of whole texts from a public tokenizer file, with a word cache.
 
-Both supported vocabularies end a piece of text before every single space, so
-the ids of a text are the ids of its space-separated pieces, one after another.
-Words repeat far more often than texts, so a piece is encoded once
-and its ids are copied afterwards.
-
-A new piece of common characters is split into words as the tokenizer splits it, and
-its words go straight to the tokenizer's model.  That spares the tokenizer's own record of
-where each character came from, which takes longer than finding the ids.
+A batch of texts is split into words all at once, as the tokenizer splits them.  Words
+repeat far more often than texts, so each is encoded once and its ids are copied afterwards.
+
+New words go straight to the tokenizer's model.  That spares the tokenizer's own record of
+where each character came from, which takes longer than finding the ids.  Only text of common
+characters is split here.  Both supported vocabularies end a piece of text before every single
+space, so a piece with any other character goes to the tokenizer as a whole.
 """
 
 from __future__ import annotations
@@ -15,10 +14,8 @@ from __future__ import annotations
 import codecs
 import os
 import re
-import struct
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +23,30 @@ import pyarrow as pa
 from .textarrays import ragged
 
 END_ID = 1
-#: Blanks that one token may span: such a text is cut only between two solid characters.
-_BLANK_RUN = re.compile(r" (?:\s|$)")
-_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: One token of its own wherever blanks surround it.
 _MARK = "^"
 #: Letters whose lower case is one character, whatever surrounds them.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-įı-žЀ-џ"
-#: Pieces of these characters hold neither special tokens nor blanks other than line ends.
-COMMON = re.compile(rf"[\n!-;=-~{_LETTERS}]*")
-_ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
-#: How the byte-level vocabulary splits such a piece, and how the lower-case one does.
-_WORDS = re.compile(rf"{_ENDINGS}| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+")
-_LOWER_WORDS = re.compile(rf"{_ENDINGS}|[{_LETTERS}]+|[0-9]|[^\s{_LETTERS}0-9]+")
+#: Words of these characters hold neither special tokens nor blanks other than line ends.
+COMMON = re.compile(rf"(?: (?!\n))?[\n!-;=-~{_LETTERS}]+")
+_LETTER = re.compile(f"[{_LETTERS}]")
+_END, _SPACE, _OTHER_BLANK, _LINE_END, _SIGN, _DIGIT, _LETTER_KIND, _OTHER = range(8)
+
+
+def _kind(char: str) -> int:
+    if char == " ":
+        return _SPACE
+    if char == "\n":
+        return _LINE_END
+    if char.isspace():
+        return _OTHER_BLANK
+    if not COMMON.fullmatch(char):
+        return _OTHER
+    return _LETTER_KIND if _LETTER.match(char) else _DIGIT if char in "0123456789" else _SIGN
+
+
+#: The kind of each character up to the last blank, U+3000; those behind it are other ones.
+_KINDS = np.array([_kind(chr(c)) for c in range(0x3002)], np.uint8)
 #: The models know each byte as a visible character: itself, or the next one from U+0100 on.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_NAMES = "".join(chr(b if b in _VISIBLE else 0x100 + sum(x not in _VISIBLE for x in range(b))) for b in range(256))
@@ -49,6 +57,52 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def split_words(texts: list[str], lowers: bool) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts, each with the space before it, and the place of an extra line end that closes each text.
+
+    ``lowers`` tells the lower-case vocabulary, which takes digits one by one, from the byte-level one.
+    A piece with other than common characters, or with several blanks in a row, is one word.
+    """
+    joined = "\n".join(texts) + "\n"
+    chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    close = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1) - 1
+    kind = _KINDS[np.minimum(chars, len(_KINDS) - 1)]
+    kind[close] = _END
+    before = np.append(np.uint8(_END), kind[:-1])
+    space = kind == _SPACE
+    leads = space & (np.append(kind[1:], np.uint8(_END)) > _LINE_END)  # a solid character follows
+    piece = leads & (before >= _LINE_END) | (before == _END) | (kind == _END)
+
+    begin = (kind != before) & (before != _SPACE) | piece
+    if lowers:
+        begin |= (kind == _DIGIT) & (before != _SPACE)
+    # Of several line ends before a solid character, the last one is a word of its own.
+    begin[:-1] |= (kind[:-1] == _LINE_END) & (kind[1:] > _LINE_END)
+    quote = np.flatnonzero(chars == ord("'"))
+    quote = quote[begin[quote] | (lowers & (before[quote] == _SPACE))]
+    padded = np.append(chars, np.zeros(2, np.uint32))
+    one, two = (padded[quote + i] | np.uint32(32 * lowers) for i in (1, 2))
+    short = np.isin(one, [ord(c) for c in "stmd"])
+    long = np.isin(one << np.uint32(8) | two, [ord(a) << 8 | ord(b) for a, b in ("re", "ve", "ll")])
+    begin[quote[short | long] + 1] = False
+    begin[np.concatenate([quote[short] + 2, quote[long] + 3])] = True
+
+    other = np.flatnonzero((kind == _OTHER) | (kind == _OTHER_BLANK) | space & ~(leads & piece))
+    start = np.flatnonzero(begin)
+    if len(other):
+        first = np.flatnonzero(piece)
+        whole = np.zeros(len(first), bool)
+        whole[np.searchsorted(first, other, "right") - 1] = True
+        start = start[piece[start] | ~whole[np.searchsorted(first, start, "right") - 1]]
+    data = joined.encode()
+    offsets = np.append(start, len(chars))
+    if len(data) > len(chars):
+        width = 1 + (chars >= 0x80).astype(np.int64) + (chars >= 0x800) + (chars >= 0x10000)
+        offsets = np.append(0, np.cumsum(width))[offsets]
+    words = pa.Array.from_buffers(pa.large_string(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return words, np.searchsorted(start, close)
+
+
 class PieceEncoder:
     """Encodes texts as little-endian 32-bit ids, as the tokenizer itself would."""
 
@@ -61,42 +115,38 @@ class PieceEncoder:
         self._lowers = self._tokenizer.normalizer is not None
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._most_cached = most_cached
-        #: Ids of pieces that follow a space, and of the words in them.
+        #: Ids of words, told apart by the space before them.
         self._known: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
         self._mark = np.frombuffer(self._ids([f" {_MARK}"])[0], "<u4")[0]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _word_ids(self, word: str) -> bytes:
-        found = self._model_tokens(codecs.charmap_decode(word.encode(), "strict", _BYTE_NAMES)[0])
-        ids = self._words[word] = struct.pack(f"<{len(found)}I", *[t.id for t in found])
-        return ids
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces."""
-        known, word, new_word, others = self._known, self._words.get, self._word_ids, []
-        split, lowers = (_LOWER_WORDS if self._lowers else _WORDS).findall, self._lowers
-        for piece in pieces:
-            text = piece.lower() if lowers else f" {piece}"
-            if piece.isascii() and piece.isalpha():
-                known[piece] = word(text) or new_word(text)
-            elif COMMON.fullmatch(piece):
-                known[piece] = b"".join([word(w) or new_word(w) for w in split(text)])
-            else:
-                others.append(piece)
-        self._learn_others(others)
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words."""
+        common = [w for w in words if COMMON.fullmatch(w)]
+        text = "\0".join(common)
+        if self._lowers:
+            text = text.lower().replace(" ", "").replace("\n", "")
+        names, ids, end = codecs.charmap_decode(text.encode(), "strict", _BYTE_NAMES)[0].split(_BYTE_NAMES[0]), [], [0]
+        tokenize = self._model_tokens
+        for name in names:
+            ids += [t.id for t in tokenize(name)]
+            end.append(4 * len(ids))
+        data = np.array(ids, "<u4").tobytes()
+        self._known.update(zip(common, [data[a:b] for a, b in zip(end, end[1:])]))
+        if len(common) < len(words):
+            self._learn_others([w for w in words if w not in self._known])
 
     def _learn_others(self, pieces: list[str]) -> None:
         """Encode pieces of any characters, thousands in one text: a mark after each shows where its ids end."""
-        alone = [p for p in pieces if _MARK in p]
-        self._known.update(zip(alone, self._ids([f" {p}" for p in alone])))
-        others = [p for p in pieces if _MARK not in p]
+        alone = [p for p in pieces if _MARK in p or p[0] != " "]
+        self._known.update(zip(alone, self._ids(alone)))
+        others = [p for p in pieces if p not in self._known]
         for at in range(0, len(others), 5000):
             some = others[at:at + 5000]
-            text = " " + f" {_MARK} ".join(some) + f" {_MARK}"
+            text = f" {_MARK}".join(some) + f" {_MARK}"
             ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
             end = np.flatnonzero(ids == self._mark) * 4
             data, start = ids.tobytes(), np.append(0, end[:-1] + 4)
@@ -106,24 +156,21 @@ class PieceEncoder:
         """The ids of each text (null: none)."""
         if len(self._known) > self._most_cached:
             self._known.clear()
-        if len(self._words) > self._most_cached:
-            self._words.clear()
-        split = [(_LONE_SPACE.split(t) if _BLANK_RUN.search(t) else t.split(" ")) if t else [""] for t in texts]
-        heads = self._ids([s[0] for s in split])
-        pieces = pa.array(chain.from_iterable(s[1:] for s in split), pa.large_string()).dictionary_encode()
-        different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        words, close = split_words([t or "" for t in texts], self._lowers)
+        words = words.dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, different))
         if new := [i for i, x in enumerate(ids) if x is None]:
             self._learn([different[i] for i in new])
             for i in new:
                 ids[i] = self._known[different[i]]
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        which = pieces.indices.to_numpy()
+        which = words.indices.to_numpy()
         length = size[which]
+        length[close] = 0
         data = np.frombuffer(b"".join(ids), "<u4")[ragged((np.cumsum(size) - size)[which], length)].tobytes()
-        last = np.cumsum([len(s) - 1 for s in split], dtype=np.int64)
-        end = (4 * np.append(0, np.cumsum(length))[last]).tolist()
-        return [head + data[a:b] for head, a, b in zip(heads, [0, *end], end)]
+        end = (4 * np.cumsum(length)[close]).tolist()
+        return [data[a:b] for a, b in zip([0, *end], end)]
 
 
 @lru_cache(1)

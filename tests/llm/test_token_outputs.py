@@ -56,6 +56,27 @@ def test_common_words_go_straight_to_the_model(name, monkeypatch):
     assert not others
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_known_words_are_not_encoded_again(name, monkeypatch):
+    """Words that occur beside other signs than before take their known ids."""
+    coder = PieceEncoder(tokenizer_path(name))
+    coder.encode(["one two three,\nfour's 中"])
+    monkeypatch.setattr(coder, "_learn", lambda words: pytest.fail(f"encoded again: {words}"))
+    text = "one three, two,\nfour three's two 中"
+    assert np.frombuffer(coder.encode([text])[0], "<u4").tolist() == plain_ids(name, text)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_blanks_and_rare_characters_between_common_words(name):
+    """The texts are made up: they mix everything at which the split into words may go wrong."""
+    rng = random.Random(7)
+    marks = ["a", "Bc", "12", ",", " ", " ", "  ", "\n", " \n", "\n ", "'s", "'RE", "'", "\t", "\u3000", "\xa0", "^", "<|endoftext|>",
+             "\0", "e\u0301", "İ", "Σ", "😀", "ж", "×", "文"]
+    texts = ["".join(rng.choices(marks, k=rng.randrange(25))) for _ in range(3000)]
+    got = PieceEncoder(tokenizer_path(name)).encode(texts)
+    assert [np.frombuffer(x, "<u4").tolist() for x in got] == [plain_ids(name, t) for t in texts]
+
+
 def test_a_worker_keeps_its_encoder():
     path = tokenizer_path("byte_bpe_50k.json")
     assert piece_encoder(path) is piece_encoder(path)
