@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import fresh_dir, shuffles_removed
 from .textarrays import (RangeHash, binary_column, byte_values, find_words, mix, ragged, slices, slide_min,
                          small_batches, text_bytes)
 
@@ -146,7 +147,11 @@ def repeated_segments(rows: DataFrame, unit: Unit) -> DataFrame:
     shared = (found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("meet")))
               .where(F.col("twice") | (F.col("n") > 1))
               .groupBy("row_key").agg(F.collect_list("start").alias("starts")))
-    return _texts(rows).join(shared, "row_key").mapInArrow(cut, SEGMENT)
+    # Stored, so that what was counted is off the disk before the segments are shuffled.
+    path = fresh_dir(rows.sparkSession, "shared") + "/starts"
+    with shuffles_removed(rows.sparkSession):
+        shared.write.parquet(path)
+    return _texts(rows).join(rows.sparkSession.read.parquet(path), "row_key").mapInArrow(cut, SEGMENT)
 
 
 def search_segments(segments: DataFrame, search: Callable[[], Callable[[pa.Table], pa.RecordBatch]],

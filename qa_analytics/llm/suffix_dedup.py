@@ -1,6 +1,6 @@
 """Remove strings of 100 or more bytes that occur earlier in the corpus.
 
-Text that may repeat is dealt to shards by content.  Each shard sorts all its
+Text that may repeat is dealt to shards by content.  Each shard takes equal pieces once and sorts all their
 suffixes into a suffix array by Larsson-Sadakane refinement: suffixes are ordered by
 a short prefix first, and groups that still tie are ordered by the rank of the suffix
 behind that prefix, which doubles the sorted length each time.  Kasai's rule then gives the
@@ -148,6 +148,19 @@ def _search() -> Callable[[pa.Table], pa.RecordBatch]:
                               inner[is_window] == 0)
 
     def look(table: pa.Table) -> pa.RecordBatch:
+        # Equal segments hold the same strings, so all but the earliest one repeat as a whole.
+        table = table.combine_chunks()
+        segment = table.column("segment").chunk(0)
+        first = np.sort(np.unique(segment.dictionary_encode().indices.to_numpy(), return_index=True)[1])
+        again = np.ones(len(table), bool)
+        again[first] = False
+        start = table.column("start").to_numpy()[again]
+        copies = pa.RecordBatch.from_arrays(
+            [pa.array(table.column("row_key").to_numpy()[again]), pa.array(start),
+             pa.array(start + np.diff(text_bytes(segment)[1])[again])], names=["row_key", "start", "end"])
+        return _joined([copies, different(table.take(pa.array(first)) if again.any() else table)])
+
+    def different(table: pa.Table) -> pa.RecordBatch:
         # One segment longer than a shard is cut into overlapping pieces, which hold the same windows.
         size = np.diff(text_bytes(table.column("segment").combine_chunks())[1])
         if len(table) > 1 and size.sum() + _MARK * len(size) >= 1 << SHARD_BITS:
@@ -155,13 +168,13 @@ def _search() -> Callable[[pa.Table], pa.RecordBatch]:
             anchor = table.column("anchor").to_numpy()
             if anchor[0] != anchor[-1]:
                 half = int(np.searchsorted(anchor, anchor[half])) or int(np.searchsorted(anchor, anchor[half], "right"))
-            return _joined([look(table.slice(0, half)), look(table.slice(half))])
+            return _joined([different(table.slice(0, half)), different(table.slice(half))])
         if len(table) == 1 and size[0] + _MARK >= 1 << SHARD_BITS:
             row = table.to_pylist()[0]
             half = len(row["segment"]) // 2
             parts = [row | {"segment": row["segment"][:half + WINDOW_BYTES - 1]},
                      row | {"segment": row["segment"][half:], "start": row["start"] + half}]
-            return _joined([look(pa.Table.from_pylist([p], table.schema)) for p in parts])
+            return _joined([different(pa.Table.from_pylist([p], table.schema)) for p in parts])
         return shard(table)
 
     return look

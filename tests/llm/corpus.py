@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import re
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,3 +44,17 @@ def with_repeats(seed: int, docs: int = 60) -> dict[int, str | None]:
     texts[some[32]] = " ".join(passages[0] * 4)
     texts[some[40]], texts[some[41]], texts[some[42]] = None, "", " \n\t "
     return texts
+
+
+def shuffle_files(spark) -> set[str]:
+    """The shuffle files that this local session has on its disk."""
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+
+def settles(holds: Callable[[], bool], seconds: int = 20) -> bool:
+    """Whether something becomes true; Spark removes files in the background."""
+    end = time.monotonic() + seconds
+    while not holds() and time.monotonic() < end:
+        time.sleep(0.2)
+    return holds()

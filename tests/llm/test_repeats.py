@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 
 import pytest
-from corpus import SCHEMA, WORD, frame, with_repeats, words
+from corpus import SCHEMA, WORD, frame, settles, shuffle_files, with_repeats, words
 
 from qa_analytics.llm import substring_dedup, suffix_dedup
+from qa_analytics.llm.repeats import repeated_segments
+from qa_analytics.llm.rows import keyed_rows
 
 
 def first_seen(texts: dict[int, list], window: int) -> dict[int, list[bool]]:
@@ -69,6 +71,29 @@ def test_passage_in_most_documents(spark, monkeypatch):
     assert got == {(i, removed) for i, _, removed, _, _ in expected_bytes(texts)}
 
 
+def test_equal_segments_are_sorted_once(monkeypatch):
+    """Of many copies only the first is searched; the others go as a whole."""
+    import random
+
+    import pyarrow as pa
+
+    text = " ".join(words(random.Random(6), 40)).encode()
+    rows = [{"anchor": 1, "doc_id": i, "row_key": i, "start": 5 * i, "segment": text} for i in range(50)]
+    rows.append({"anchor": 2, "doc_id": 3, "row_key": 3, "start": 900, "segment": text[::-1]})
+    sizes, plain = [], suffix_dedup.suffix_array
+    monkeypatch.setattr(suffix_dedup, "suffix_array", lambda t: sizes.append(len(t)) or plain(t))
+    found = suffix_dedup._search()(pa.Table.from_pylist(rows))
+    assert [tuple(r.values()) for r in found.to_pylist()] == [(i, 5 * i, 5 * i + len(text)) for i in range(1, 50)]
+    assert sum(sizes) < 3 * len(text)
+
+
+def test_counts_are_off_the_disk_before_segments_are_cut(spark):
+    rows = keyed_rows(frame(spark, with_repeats(1)))
+    before = shuffle_files(spark)
+    repeated_segments(rows, suffix_dedup.BYTES)
+    assert settles(lambda: shuffle_files(spark) <= before)
+
+
 def test_cut_texts_keep_their_layout(spark):
     import random
 
