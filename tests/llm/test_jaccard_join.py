@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
-from corpus import SCHEMA, WORD, frame, words
+from corpus import SCHEMA, WORD, frame, settles, shuffle_files, with_repeats, words
 
 from qa_analytics.llm import jaccard_join
 
@@ -100,3 +100,10 @@ def test_a_shared_passage_does_not_bring_all_texts_together(spark, tmp_path):
     links = jaccard_join._candidate_links(sets, jaccard_join._frequencies(sets))
     groups = jaccard_join.connected_components(links).groupBy("component").count().collect()
     assert len(groups) >= 50 and max(r["count"] for r in groups) < 10
+
+
+def test_steps_leave_no_shuffle_files(spark):
+    docs = frame(spark, with_repeats(1))
+    before = shuffle_files(spark)
+    jaccard_join.one_of_each_group(docs)
+    assert settles(lambda: shuffle_files(spark) <= before)
